@@ -1,10 +1,14 @@
 """Bucket hashing of feature tokens.
 
-The bucket of a token is the classic Java ``String.hashCode`` of the token,
-read as a signed 32-bit number and taken non-negative modulo the bucket count
-(the hash that the original ``HashingTF`` used).  It is written with Spark's
-higher-order functions so it stays inside whole-stage code generation; no
-Python runs per row.
+The bucket of a token is the classic Java ``String.hashCode`` of the token
+(over its UTF-16 code units), read as a signed 32-bit number and taken
+non-negative modulo the bucket count -- the hash of the classic ``HashingTF``.
+
+``string_hash`` calls the JVM's own ``String.hashCode`` through Spark's
+``reflect`` (via the static ``java.util.Objects.hashCode``): one JVM call per
+token, no Python.  ``string_hash_expr`` computes the same value with SQL
+higher-order functions only; it is much slower (lambdas are interpreted per
+code unit) and serves where reflection is unavailable and as a cross-check.
 """
 
 from __future__ import annotations
@@ -33,7 +37,13 @@ def _code_units(token: Column) -> Column:
 
 
 def string_hash(token: Column) -> Column:
-    """Java String.hashCode of a string as a signed 32-bit value (BIGINT)."""
+    """Java String.hashCode of a string as a signed 32-bit value."""
+    return F.call_function("reflect", F.lit("java.util.Objects"), F.lit("hashCode"),
+                           F.coalesce(token, F.lit(""))).cast("int")
+
+
+def string_hash_expr(token: Column) -> Column:
+    """Java String.hashCode of a string as a signed 32-bit value (BIGINT), in SQL only."""
     unsigned = F.aggregate(
         F.when(F.length(token) > 0, _code_units(token)).otherwise(F.array().cast("array<bigint>")),
         F.lit(0).cast("bigint"),

@@ -99,18 +99,16 @@ def approx_feature_cardinality(rows: DataFrame, columns: list[str] = RAW_COLUMNS
                                rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct values per column, plus their total.
 
-    One pass and no shuffle of rows: every task builds one sketch per column
-    and only the sketches are merged.  ``rsd`` is the relative standard
-    deviation; 0.01 keeps the estimates well inside a 5% bound.
+    The columns are unpivoted and each field keeps one sketch, so only the
+    sketches (a few KB per field and task) are shuffled, never the values.
+    ``rsd`` is the relative standard deviation; 0.01 keeps the estimates well
+    inside a 5% bound.  (One aggregate with a sketch per column in a single row
+    would give each row a buffer of tens of thousands of fields.)
     """
-    est = rows.agg(*[F.approx_count_distinct(_as_text(c), rsd).cast("double").alias(c)
-                     for c in columns])
-    long = est.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("field"), F.col(c).alias("n_distinct_estimate"))
-        for c in columns])))
-    total = est.select(F.lit("total").alias("field"),
-                       sum((F.col(c) for c in columns[1:]), F.col(columns[0])).alias("n_distinct_estimate"))
-    return long.unionByName(total)
+    est = field_values(rows, columns).groupBy("field").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("n_distinct_estimate"))
+    out = est.rollup("field").agg(F.sum("n_distinct_estimate").alias("n_distinct_estimate"))
+    return out.select(F.coalesce("field", F.lit("total")).alias("field"), "n_distinct_estimate")
 
 
 def split_row_counts(rows: DataFrame) -> DataFrame:
@@ -125,3 +123,70 @@ def split_row_counts(rows: DataFrame) -> DataFrame:
             .select("channel", "split",
                     F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                     F.coalesce("n_clicks", F.lit(0)).cast("bigint").alias("n_clicks")))
+
+
+# ---- stored count tables -------------------------------------------------------
+
+class CountStore:
+    """A count table (kind, key, hour, n) kept on shared storage and upserted per batch.
+
+    Each merge writes a new version of the table (old totals plus the batch's
+    partial counts) and then records the batch in a ledger; the ledger entry is
+    the commit.  A batch already in the ledger is skipped, so reloading a batch
+    never counts it twice, and a merge interrupted before its commit is simply
+    redone.
+    """
+
+    def __init__(self, spark, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _ledger(self):
+        try:
+            return self.spark.read.parquet(f"{self.path}/ledger")
+        except Exception:  # no batch merged yet
+            return None
+
+    def merged_batches(self) -> dict[str, int]:
+        """{batch id: version} of committed merges (one small row per batch)."""
+        ledger = self._ledger()
+        if ledger is None:
+            return {}
+        return {r["batch"]: r["version"] for r in ledger.collect()}
+
+    def table(self) -> DataFrame:
+        merged = self.merged_batches()
+        if not merged:
+            return self.spark.createDataFrame([], "kind string, key string, hour string, n bigint")
+        return self.spark.read.parquet(f"{self.path}/v{max(merged.values())}")
+
+    def merge(self, batch_id: str, partial: DataFrame) -> bool:
+        """Add a batch's partial counts; returns False when the batch was merged before."""
+        merged = self.merged_batches()
+        if batch_id in merged:
+            return False
+        version = max(merged.values(), default=0) + 1
+        merge_count_tables(self.table(), partial).write.mode("overwrite").parquet(f"{self.path}/v{version}")
+        self.spark.createDataFrame([(batch_id, version)], "batch string, version int") \
+            .write.mode("append").parquet(f"{self.path}/ledger")
+        return True
+
+
+def attach_stored_counts(rows: DataFrame, store: DataFrame) -> DataFrame:
+    """Look up the four counts of each row in a stored count table; missing keys give 0."""
+    out = rows.withColumn("_user", user_key())
+    lookups = {
+        "device_id": (["device_id"], "device_id_count"),
+        "device_ip": (["device_ip"], "device_ip_count"),
+        "user": (["_user"], "user_count"),
+        "user_hour": (["_user", "hour"], "user_hour_count"),
+    }
+    for kind, (cols, name) in lookups.items():
+        t = store.filter(F.col("kind") == kind)
+        t = t.select(F.col("key").alias(f"_k_{kind}"), F.col("hour").alias(f"_h_{kind}"), F.col("n").alias(name))
+        cond = out[cols[0]].eqNullSafe(t[f"_k_{kind}"])
+        if len(cols) > 1:
+            cond = cond & out[cols[1]].eqNullSafe(t[f"_h_{kind}"])
+        out = out.join(t, cond, "left").drop(f"_k_{kind}", f"_h_{kind}").withColumn(
+            name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
+    return out.drop("_user")
