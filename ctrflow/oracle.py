@@ -1,20 +1,68 @@
 """Reference SQL (DuckDB dialect) stating what the deterministic queries return.
 
 Each statement reads views named as the input tables and is written
-independently of the Spark plan (self-joins and window counts instead of
-aggregate-and-join), so comparing the two checks the plan.
+independently of the Spark plans (window counts and self-joins instead of
+aggregate-and-join), so comparing the two checks the plans.  The files sit
+beside the modules that compute the same results.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+# query name -> (package, SQL file)
+REFERENCE_FILES = {
+    "count_device_id": ("ctrflow.operators", "device_id_counts.sql"),
+    "count_device_ip": ("ctrflow.operators", "device_ip_counts.sql"),
+    "count_user": ("ctrflow.operators", "user_counts.sql"),
+    "count_user_hour": ("ctrflow.operators", "user_hour_counts.sql"),
+    "count_signature": ("ctrflow.operators", "signature_counts.sql"),
+    "merge_counts": ("ctrflow.operators", "all_count_kinds.sql"),
+    "vocabulary_counts": ("ctrflow.operators", "vocabulary.sql"),
+    "feature_cardinality": ("ctrflow.operators", "distinct_values_per_column.sql"),
+    "split_row_counts": ("ctrflow.operators", "channel_split_counts.sql"),
+    "user_key": ("ctrflow.functions", "user_identity.sql"),
+    "unify_publisher": ("ctrflow.functions", "unified_publisher.sql"),
+    "distinct_users": ("ctrflow.operators", "training_users.sql"),
+    "filter_prefix": ("ctrflow.operators", "rows_with_banner_prefix.sql"),
+    "filter_not_prefix": ("ctrflow.operators", "rows_without_device_prefix.sql"),
+    "filter_not_suffix": ("ctrflow.operators", "rows_without_banner_suffix.sql"),
+    "filter_frequency": ("ctrflow.operators", "rows_with_address_seen_three_times.sql"),
+    "filter_seen_users": ("ctrflow.operators", "rows_of_seen_users.sql"),
+    "segment_subset": ("ctrflow.operators", "segment_members.sql"),
+    "field_tokens": ("ctrflow.functions", "field_name_value_tokens.sql"),
+    "hour_token": ("ctrflow.functions", "hour_and_day_tokens.sql"),
+    "rare_backoff": ("ctrflow.functions", "address_rare_backoff.sql"),
+    "count_backoff": ("ctrflow.functions", "device_count_backoff.sql"),
+    "capped_count": ("ctrflow.functions", "capped_user_hour_count.sql"),
+    "log_bucket": ("ctrflow.functions", "log_scale_signature_count.sql"),
+    "history_token": ("ctrflow.functions", "light_user_history_tokens.sql"),
+    "dual_history_token": ("ctrflow.functions", "dual_history_tokens.sql"),
+    "click_history": ("ctrflow.operators", "click_histories.sql"),
+    "click_history_anonymous": ("ctrflow.operators", "anonymous_click_histories.sql"),
+    "attach_counts": ("ctrflow.operators", "impression_counts.sql"),
+    "shift_hours": ("ctrflow.functions", "shifted_hours.sql"),
+    "hour_gap": ("ctrflow.functions", "hours_from_validation_start.sql"),
+    "hash_tokens": ("ctrflow.functions", "bucketed_tokens.sql"),
+    "scan_prediction_pool": ("ctrflow.sources", "pool_scores.sql"),
+    "logit_sigmoid": ("ctrflow.functions", "pool_log_odds.sql"),
+    "blend_logit_mean": ("ctrflow.operators", "logit_blend.sql"),
+    "log_loss_by_id": ("ctrflow.operators", "pool_loss_by_model.sql"),
+    "log_loss_vs_baseline": ("ctrflow.operators", "candidate_vs_baseline_loss.sql"),
+    "table_diff": ("ctrflow.operators", "score_file_differences.sql"),
+    "row_index": ("ctrflow.operators", "dense_row_positions.sql"),
+    "zip_predictions": ("ctrflow.operators", "positional_score_pairs.sql"),
+    "group_sizes": ("ctrflow.operators", "group_sizes.sql"),
+    "invalid_labels": ("ctrflow.sources", "invalid_leading_labels.sql"),
+    "scan_impressions": ("ctrflow.sources", "accepted_impressions.sql"),
+    "enrich_base": ("ctrflow.plans", "enrich_base.sql"),
+}
 
-def _sql(package: str, name: str) -> str:
-    return resources.files(package).joinpath(name).read_text()
+
+def sql_for(name: str) -> str:
+    package, file = REFERENCE_FILES[name]
+    return resources.files(package).joinpath(file).read_text()
 
 
 def reference_sql() -> dict[str, str]:
-    return {
-        "enrich_base": _sql("ctrflow.plans", "enrich_base.sql"),
-    }
+    return {name: sql_for(name) for name in REFERENCE_FILES}

@@ -34,7 +34,7 @@ def persist_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def split_sizes(rows: DataFrame, by: list[str]) -> dict[tuple, int]:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -41,8 +45,8 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
 
 
 TABLES = ["impressions", "score_pool", "feature_lines", "segment_rules", "recipe_features"]
@@ -66,7 +70,7 @@ def normalize(value):
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
+        return tuple(normalize(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(normalize(v) for v in value)
     return value
