@@ -37,7 +37,8 @@ class FMSettings:
     # averaged over all rows, so a rare bucket moves in proportion to its
     # frequency while the intercept and common buckets learn fast; adaptive
     # per-coordinate steps (adamW) overfit the rare buckets of a hashed space.
-    step_size: float = 5.0
+    # The step suits feature values of FEATURE_SCALE (see binary_entries).
+    step_size: float = 12.0
     solver: str = "gd"
     seed: int = 7
     num_features: int = NUM_BUCKETS
@@ -129,8 +130,16 @@ def remap(rows: DataFrame, mapping: DataFrame, keys: list[str], entries: str = "
                                              F.col("_e")["value"].alias("value")))).alias(entries))
 
 
-def binary_entries(buckets: Column) -> Column:
-    return F.transform(buckets, lambda b: F.struct(b.alias("index"), F.lit(1.0).alias("value")))
+# Value given to a present binary feature when fitting.  An FM over scaled
+# inputs spans the same models as over 0/1 inputs (linear weights and factors
+# absorb the scale); the scale only preconditions gradient descent: with many
+# co-occurring features a step large enough for the intercept would otherwise
+# overshoot.  It equals the field-aware feature weight sqrt(2/15).
+FEATURE_SCALE = (2.0 / 15.0) ** 0.5
+
+
+def binary_entries(buckets: Column, value: float = FEATURE_SCALE) -> Column:
+    return F.transform(buckets, lambda b: F.struct(b.alias("index"), F.lit(value).alias("value")))
 
 
 def weighted_entries(features: Column) -> Column:
