@@ -130,16 +130,21 @@ def remap(rows: DataFrame, mapping: DataFrame, keys: list[str], entries: str = "
                                              F.col("_e")["value"].alias("value")))).alias(entries))
 
 
-# Value given to a present binary feature when fitting.  An FM over scaled
-# inputs spans the same models as over 0/1 inputs (linear weights and factors
-# absorb the scale); the scale only preconditions gradient descent: with many
-# co-occurring features a step large enough for the intercept would otherwise
-# overshoot.  It equals the field-aware feature weight sqrt(2/15).
-FEATURE_SCALE = (2.0 / 15.0) ** 0.5
-
-
-def binary_entries(buckets: Column, value: float = FEATURE_SCALE) -> Column:
-    return F.transform(buckets, lambda b: F.struct(b.alias("index"), F.lit(value).alias("value")))
+# Present binary features are given the value sqrt(ROW_NORM / k) in a row of k
+# features, so every row has squared norm ROW_NORM (instance normalization, as
+# in the field-aware encoding, where 15 features weigh sqrt(2/15) each).  An FM
+# over scaled inputs spans the same models as over 0/1 inputs (linear weights
+# and factors absorb the scale); the scale only preconditions gradient
+# descent: with many co-occurring features a step large enough for the
+# intercept would otherwise overshoot, while rows with few features keep
+# their pairwise terms strong.
+ROW_NORM = 2.0
+
+
+def binary_entries(buckets: Column, row_norm: float | None = ROW_NORM) -> Column:
+    """(index, value) entries of a bucket array; value 1.0 when ``row_norm`` is None."""
+    value = F.lit(1.0) if row_norm is None else F.sqrt(F.lit(row_norm) / F.greatest(F.size(buckets), F.lit(1)))
+    return F.transform(buckets, lambda b: F.struct(b.alias("index"), value.alias("value")))
 
 
 def weighted_entries(features: Column) -> Column:

@@ -99,7 +99,18 @@ def write_text(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, header: bool = True) -> None:
+    """CSV with an empty string written as "" and NULL as nothing (see read_csv)."""
     w = df.write.mode("overwrite").option("header", header).option("emptyValue", '""')
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
+
+
+# Text read back as NULL: a marker that never occurs, so that an empty quoted
+# field ("") reads as the empty string and only an empty unquoted field as NULL.
+_NULL_MARKER = "\\N"
+
+
+def read_csv(spark, path: str, schema, header: bool = True) -> DataFrame:
+    """Read CSV written by write_csv, keeping '' and NULL apart."""
+    return spark.read.schema(schema).option("header", header).option("nullValue", _NULL_MARKER).csv(path)
