@@ -520,7 +520,7 @@ def fm_train(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = enc.select("seq", "id", "split", F.col("click").cast("double").alias("label"),
                        MD.binary_entries(F.col("features")).alias("entries"))
     return MD.fit_and_score(frame.filter(F.col("split") == TRAIN), frame.filter(F.col("split") == VALID),
-                            ["seq", "id"], model_path=f"{out}/model")
+                            ["seq", "id"], model_path=f"{out}/fm")
 
 
 def model_base(spark: SparkSession, data_dir: str) -> DataFrame:

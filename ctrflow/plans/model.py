@@ -121,13 +121,23 @@ def feature_index(train: DataFrame, entries: str = "entries") -> DataFrame:
 
 def remap(rows: DataFrame, mapping: DataFrame, keys: list[str], entries: str = "entries",
           num_buckets: int = NUM_BUCKETS) -> DataFrame:
-    """Replace each entry's index by its dense number; entries of unused indices are dropped."""
+    """Replace each entry's index by its dense number, sorted by it; unused indices are dropped."""
     m = F.broadcast(mapping) if num_buckets <= MAX_BROADCAST_BUCKETS else mapping
     ex = rows.select(*keys, F.explode_outer(entries).alias("_e"))
     j = ex.join(m, ex["_e"]["index"] == m["index"], "left")
-    return j.groupBy(*keys).agg(F.collect_list(F.when(
+    return j.groupBy(*keys).agg(F.array_sort(F.collect_list(F.when(
         F.col("dense").isNotNull(), F.struct(F.col("dense").alias("index"),
-                                             F.col("_e")["value"].alias("value")))).alias(entries))
+                                             F.col("_e")["value"].alias("value"))))).alias(entries))
+
+
+def sorted_vector(entries: Column, size: int) -> Column:
+    """A sparse vector from entries sorted by index; repeated indices are summed."""
+    idx = F.transform(entries, lambda e: e["index"])
+    distinct = F.size(F.array_distinct(idx)) == F.size(idx)
+    fast = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"),
+                    idx.alias("indices"), F.transform(entries, lambda e: e["value"]).alias("values"))
+    raw = F.when(distinct, F.to_json(F.struct(fast.alias("v"))))
+    return F.coalesce(F.from_json(raw, _VECTOR_SCHEMA)["v"], sparse_vector(entries, size))
 
 
 # Present binary features are given the value sqrt(ROW_NORM / k) in a row of k
@@ -157,16 +167,24 @@ def fit_and_score(train: DataFrame, test: DataFrame, keep: list[str],
 
     Both need ``label`` and ``entries`` (array<struct<index, value>>) plus the
     ``keep`` columns.  The feature space is compacted to the indices used in
-    training.  With ``model_path`` the fitted model is saved there and the
-    scores come from the saved model.
+    training; both sets are remapped in one pass and their vectors written to
+    shared storage, so fitting iterates over stored vectors.  The fitted model
+    is saved (below ``model_path``, or a fresh folder) and scores come from
+    the saved model.
     """
+    from ctrflow.session import new_output_dir
+    spark = train.sparkSession
+    folder = model_path or new_output_dir(spark, "fm")
     mapping = feature_index(train)
     size = max(mapping.count(), 1)
     cols = list(dict.fromkeys(["label", *keep]))
-    tr = remap(train, mapping, cols).withColumn("features", sparse_vector(F.col("entries"), size))
-    te = remap(test, mapping, cols).withColumn("features", sparse_vector(F.col("entries"), size))
-    model = fit(tr, settings)
-    if model_path is not None:
-        model.write().overwrite().save(model_path)
-        model = FMClassificationModel.load(model_path)
-    return score(model, te, keep)
+    both = (train.select(*cols, "entries").withColumn("_set", F.lit("fit"))
+            .unionByName(test.select(*cols, "entries").withColumn("_set", F.lit("score"))))
+    vectors = remap(both, mapping, cols + ["_set"]).select(
+        *cols, "_set", sorted_vector(F.col("entries"), size).alias("features"))
+    vectors.write.mode("overwrite").partitionBy("_set").parquet(f"{folder}/vectors")
+    stored = spark.read.parquet(f"{folder}/vectors")
+    model = fit(stored.filter(F.col("_set") == "fit"), settings)
+    model.write().overwrite().save(f"{folder}/model")
+    model = FMClassificationModel.load(f"{folder}/model")
+    return score(model, stored.filter(F.col("_set") == "score"), keep)

@@ -81,7 +81,7 @@ def channel_models(encoded: DataFrame, entries, out_dir: str, name: str,
         if sizes.get((ch, TRAIN), 0) == 0 or sizes.get((ch, VALID), 0) == 0:
             continue
         rows = encoded.filter(F.col("channel") == ch)
-        pred = _fit_split(rows, ["seq", "id", "channel"], settings, f"{out_dir}/models/{name}.{ch}", entries)
+        pred = _fit_split(rows, ["seq", "id", "channel"], settings, f"{out_dir}/fm/{name}.{ch}", entries)
         pred = pred.withColumn("model", F.lit(f"{name}.{ch}"))
         pred = persist_table(pred, f"{out_dir}/scores/{name}.{ch}")
         write_predictions(pred.orderBy("seq"), f"{out_dir}/out/{name}.{ch}.prd", header=False)
@@ -152,7 +152,7 @@ def model_segment(accepted_rows: DataFrame, model: str, rules, recipe: list[EC.R
     spark = accepted_rows.sparkSession
     if sizes.get((TRAIN,), 0) == 0 or sizes.get((VALID,), 0) == 0:
         return spark.createDataFrame([], "model string, seq bigint, id string, p double")
-    pred = _fit_split(encoded, ["seq", "id"], settings, f"{out_dir}/models/{model}",
+    pred = _fit_split(encoded, ["seq", "id"], settings, f"{out_dir}/fm/{model}",
                       M.binary_entries(F.col("features")))
     pred = persist_table(pred.select(F.lit(model).alias("model"), "seq", "id", "p"),
                          f"{out_dir}/scores/{model}")
