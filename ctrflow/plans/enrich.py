@@ -67,8 +67,7 @@ def enrich(rows: DataFrame, signature: bool = False, max_len: int | None = None)
     """
     rows = with_publisher(rows.withColumns({"user": user_key(), "identified": is_identified()}))
     stats = user_hour_stats(rows, max_len=max_len)
-    anonymous_rows = stats.filter(~F.col("identified")).agg(
-        F.coalesce(F.sum("n_user_hour"), F.lit(0)).cast("bigint")).scalar()
+    anonymous_rows = rows.filter(~F.col("identified")).agg(F.count(F.lit(1))).scalar()
     ip = count_by(rows.select("device_ip"), ["device_ip"], "n_device_ip").withColumnRenamed(
         "device_ip", "_ip")
     out = attach_user_hour_stats(rows, stats)

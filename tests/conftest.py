@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
@@ -47,46 +46,3 @@ def sf0001() -> str:
 def odd() -> str:
     """The small copy of the tables with NULLs, repeated rows and repeated keys."""
     return os.path.join(data_root(), "odd")
-
-
-TABLES = ["impressions", "score_pool", "feature_lines", "segment_rules", "recipe_features"]
-
-
-def duck(data_dir: str):
-    import duckdb
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def normalize(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(normalize(v) for v in value.values())
-    if hasattr(value, "asDict"):
-        return tuple(normalize(v) for v in value)
-    return value
-
-
-def rows_of_spark(df):
-    return sorted((tuple(normalize(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_sql(con, sql: str):
-    return sorted((tuple(normalize(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, con, sql: str):
-    got = rows_of_spark(df)
-    want = rows_of_sql(con, sql)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark  {g}\n oracle {w}"
