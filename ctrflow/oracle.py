@@ -56,6 +56,16 @@ REFERENCE_FILES = {
     "invalid_labels": ("ctrflow.sources", "invalid_leading_labels.sql"),
     "scan_impressions": ("ctrflow.sources", "accepted_impressions.sql"),
     "enrich_base": ("ctrflow.plans", "enrich_base.sql"),
+    "enrich_segment": ("ctrflow.plans", "enrich_segment_banner.sql"),
+    "vocabulary_backoff": ("ctrflow.operators", "publisher_vocabulary_tokens.sql"),
+    "bag_term_counts": ("ctrflow.operators", "bag_term_frequencies.sql"),
+    "bag_weights": ("ctrflow.operators", "bag_token_weights.sql"),
+    "segment_row_counts": ("ctrflow.operators", "segment_split_counts.sql"),
+    "log_loss": ("ctrflow.operators", "positional_log_loss.sql"),
+    "scan_libsvm": ("ctrflow.sources", "libsvm_rows.sql"),
+    "scan_sparse_rows": ("ctrflow.sources", "sparse_feature_rows.sql"),
+    "sink_libsvm_binary": ("ctrflow.sources", "binary_libsvm_lines.sql"),
+    "prediction_coverage": ("ctrflow.operators", "prediction_issues.sql"),
 }
 
 
