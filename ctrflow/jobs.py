@@ -163,8 +163,16 @@ def click_history_anonymous(spark: SparkSession, data_dir: str, max_len: int | N
                      F.when(F.col("identified"), F.lit("")).otherwise(F.col("history")).alias("history2"))
 
 
-def attach_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Device, address, user and user-hour counts on every impression."""
+def attach_counts(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Device, address, user and user-hour counts on every impression.
+
+    With ``store_path`` (a count store written by ``CountStore``) the counts
+    are looked up there instead, and a key missing from the store gives 0.
+    """
+    if store_path is not None:
+        store = C.CountStore(spark, store_path).table()
+        return C.attach_stored_counts(_imp(spark, data_dir), store).select(
+            "seq", "id", "device_id_count", "device_ip_count", "user_count", "user_hour_count")
     e = EN.enrich(_imp(spark, data_dir))
     return e.select("seq", "id",
                     F.col("n_device_id").cast("bigint").alias("device_id_count"),
@@ -327,9 +335,13 @@ def logit_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
                        SC.sigmoid(SC.logit(F.col("p"))).alias("back"))
 
 
-def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense zero-based positions of impressions in seq order."""
-    return EV.row_index(_imp(spark, data_dir).select("seq", "id")).select("seq", "id", "idx")
+def row_index(spark: SparkSession, data_dir: str, subset: str | None = None) -> DataFrame:
+    """Dense zero-based positions of impressions in seq order, optionally of a subset
+    given as a SQL condition (e.g. "split = 'valid' AND site_id = '85f751fd'")."""
+    imp = _imp(spark, data_dir)
+    if subset is not None:
+        imp = imp.filter(F.expr(subset))
+    return EV.row_index(imp.select("seq", "id")).select("seq", "id", "idx")
 
 
 def _bare_scores(spark: SparkSession, data_dir: str) -> DataFrame:
