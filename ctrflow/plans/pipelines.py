@@ -9,6 +9,7 @@ from the last written table.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,21 @@ log = logging.getLogger("ctrflow")
 SEGMENT_MODELS = ["app", "appCat", "appId", "appId9", "appIp", "bannerPos"]
 
 
+# Independent model fits run as concurrent Spark jobs (as Spark ML's
+# cross-validation does with its ``parallelism``): a factorization machine's
+# gradient steps are many small jobs, so running fits side by side keeps the
+# cluster busy between steps.
+MODEL_PARALLELISM = 4
+
+
+def run_concurrently(tasks, workers: int = MODEL_PARALLELISM) -> list:
+    """Run zero-argument callables on a small thread pool; results in task order."""
+    if len(tasks) <= 1 or workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def persist_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return the table read back (lineage cut)."""
     w = df.write.mode("overwrite")
@@ -76,16 +92,17 @@ def channel_models(encoded: DataFrame, entries, out_dir: str, name: str,
                    settings: M.FMSettings = M.FMSettings()) -> DataFrame:
     """One FM per channel on ``encoded``; a channel lacking either split gives no rows."""
     sizes = split_sizes(encoded, ["channel"])
-    parts = []
-    for ch in CHANNELS:
-        if sizes.get((ch, TRAIN), 0) == 0 or sizes.get((ch, VALID), 0) == 0:
-            continue
+
+    def one(ch: str) -> DataFrame:
         rows = encoded.filter(F.col("channel") == ch)
         pred = _fit_split(rows, ["seq", "id", "channel"], settings, f"{out_dir}/fm/{name}.{ch}", entries)
         pred = pred.withColumn("model", F.lit(f"{name}.{ch}"))
         pred = persist_table(pred, f"{out_dir}/scores/{name}.{ch}")
         write_predictions(pred.orderBy("seq"), f"{out_dir}/out/{name}.{ch}.prd", header=False)
-        parts.append(pred)
+        return pred
+
+    trainable = [ch for ch in CHANNELS if sizes.get((ch, TRAIN), 0) > 0 and sizes.get((ch, VALID), 0) > 0]
+    parts = run_concurrently([lambda ch=ch: one(ch) for ch in trainable])
     if not parts:
         spark = encoded.sparkSession
         return spark.createDataFrame([], "seq bigint, id string, channel string, p double, model string")
@@ -165,8 +182,9 @@ def segment_models(accepted_rows: DataFrame, segments: dict, recipes: dict, out_
                    labels: DataFrame, models: list[str] = SEGMENT_MODELS,
                    settings: M.FMSettings = M.FMSettings()) -> DataFrame:
     """Run each segment model independently on the whole table; union their predictions."""
-    parts = [model_segment(accepted_rows, m, segments[m], recipes[m], out_dir, labels, settings)
-             for m in models if m in segments and m in recipes]
+    parts = run_concurrently([
+        (lambda m=m: model_segment(accepted_rows, m, segments[m], recipes[m], out_dir, labels, settings))
+        for m in models if m in segments and m in recipes])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -197,10 +215,11 @@ def run_all(impressions: DataFrame, segments: dict, recipes: dict, out_dir: str,
     """Base, bag and segment models from one enriched table, all blended per id."""
     enriched = persist_table(accepted_enriched(impressions), f"{out_dir}/enriched")
     labels = EV.labelled_validation(impressions)
-    base = model_base(enriched, out_dir, settings)
-    bag = model_bag(impressions, enriched, out_dir, settings)
     accepted_rows = enriched.select(*impressions.columns)
-    seg = segment_models(accepted_rows, segments, recipes, out_dir, labels, settings=settings)
+    base, bag, seg = run_concurrently([
+        lambda: model_base(enriched, out_dir, settings),
+        lambda: model_bag(impressions, enriched, out_dir, settings),
+        lambda: segment_models(accepted_rows, segments, recipes, out_dir, labels, settings=settings)], 3)
     pool = (base.select("model", "id", "p").unionByName(bag.select("model", "id", "p"))
             .unionByName(seg.select("model", "id", "p")))
     return blend_and_report(pool, labels, out_dir, "final")
