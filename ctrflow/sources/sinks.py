@@ -68,11 +68,16 @@ def libsvm_binary_line(label: Column, buckets: Column) -> Column:
 def summed_features(features: Column) -> Column:
     """Distinct ascending one-based indices with the weights of equal indices summed
     (in line order), as array<struct<index:int, value:double>>."""
-    idx = F.array_distinct(F.array_sort(F.transform(features, lambda f: f["index"] + 1)))
-    return F.transform(idx, lambda d: F.struct(
+    shifted = F.transform(features, lambda f: F.struct((f["index"] + 1).alias("index"), f["value"].alias("value")))
+    ordered = F.array_sort(shifted)
+    idx = F.transform(ordered, lambda e: e["index"])
+    distinct = F.array_distinct(idx)
+    summed = F.transform(distinct, lambda d: F.struct(
         d.alias("index"),
-        F.aggregate(F.filter(features, lambda f: f["index"] + 1 == d), F.lit(0.0),
-                    lambda acc, f: acc + f["value"]).alias("value")))
+        F.aggregate(F.filter(shifted, lambda e: e["index"] == d), F.lit(0.0),
+                    lambda acc, e: acc + e["value"]).alias("value")))
+    # Most rows have no repeated index: then sorting is all there is to do.
+    return F.when(F.size(distinct) == F.size(idx), ordered).otherwise(summed)
 
 
 def libsvm_weighted_line(label: Column, features: Column) -> Column:

@@ -106,3 +106,10 @@ def test_zip_fills_missing_lines_with_zero(spark):
     got = {r["id"]: r["p"] for r in EV.zip_predictions(rows, lines).collect()}
     assert got["a"] == 0.5 and got["b"] is None and got["c"] == 0.0
     assert not math.isnan(got["c"])
+
+
+def test_libsvm_weighted_line_sums_equal_indices(spark):
+    df = spark.createDataFrame([(1, [(1, 5, 0.25), (16, 5, 0.5), (2, 3, 1.0)]), (0, [(1, 9, 0.5), (2, 2, 0.125)])],
+                               "label int, f array<struct<field:int,index:int,value:double>>")
+    got = [r[0] for r in df.select(SK.libsvm_weighted_line(F.col("label"), F.col("f"))).collect()]
+    assert got == ["1 4:1.0 6:0.75", "0 3:0.125 10:0.5"]
