@@ -1,7 +1,7 @@
 """Feature-token encoders.
 
 Each function builds the text of one feature token from columns.  The token
-text is part of the model contract because it is hashed into buckets, so the
+text is part of the models' input because it is hashed into buckets, so the
 formats below are fixed.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the deterministic queries return.
+"""Oracle SQL (DuckDB dialect) stating what the deterministic queries return.
 
 Each statement reads views named as the input tables and is written
 independently of the Spark plans (window counts and self-joins instead of
@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 # query name -> (package, SQL file)
-REFERENCE_FILES = {
+ORACLE_FILES = {
     "count_device_id": ("ctrflow.operators", "device_id_counts.sql"),
     "count_device_ip": ("ctrflow.operators", "device_ip_counts.sql"),
     "count_user": ("ctrflow.operators", "user_counts.sql"),
@@ -70,9 +70,9 @@ REFERENCE_FILES = {
 
 
 def sql_for(name: str) -> str:
-    package, file = REFERENCE_FILES[name]
+    package, file = ORACLE_FILES[name]
     return resources.files(package).joinpath(file).read_text()
 
 
-def reference_sql() -> dict[str, str]:
-    return {name: sql_for(name) for name in REFERENCE_FILES}
+def oracle_sql() -> dict[str, str]:
+    return {name: sql_for(name) for name in ORACLE_FILES}
