@@ -38,3 +38,28 @@ def read_recipe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of text lines: (file_name, line_no, line)."""
     return read_table(spark, data_dir, name).select("file_name", "line_no", "line")
+
+
+def read_impression_csv(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
+    """A raw comma-separated log with a header line, every column read as text and
+    resolved by its header name (no type inference).  Missing ``split`` is set to
+    ``split``; missing ``seq`` is numbered in file order."""
+    raw = spark.read.option("header", True).option("inferSchema", False).option("quote", "\u0000").csv(path)
+    if "split" not in raw.columns:
+        raw = raw.withColumn("split", F.lit(split))
+    if "seq" not in raw.columns:
+        raw = raw.withColumn("seq", F.monotonically_increasing_id())
+    return conform_impressions(raw)
+
+
+def read_impression_files(spark: SparkSession, train_path: str, valid_path: str) -> DataFrame:
+    """A training and a validation CSV log as one table; seq follows file order, training first."""
+    both = (spark.read.option("header", True).option("quote", "\u0000").csv(train_path).withColumn("split", F.lit("train"))
+            .unionByName(spark.read.option("header", True).option("quote", "\u0000").csv(valid_path)
+                         .withColumn("split", F.lit("valid"))))
+    return conform_impressions(both.withColumn("seq", F.monotonically_increasing_id()))
+
+
+def read_libsvm(spark: SparkSession, path: str, num_features: int = 1_000_000) -> DataFrame:
+    """LibSVM text files as (label, features) with a fixed vector size."""
+    return spark.read.format("libsvm").option("numFeatures", num_features).load(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ctrflow.functions.scores import log_loss_term
@@ -41,3 +42,17 @@ def test_sparse_vector_sums_repeats(spark):
     v = df.select(M.sparse_vector(F.transform("b", lambda x: F.struct(x.alias("index"), F.lit(1.0).alias("value"))),
                                   10).alias("v")).first()["v"]
     assert list(v.indices) == [0, 3] and list(v.values) == [1.0, 2.0] and v.size == 10
+
+
+def test_scores_follow_the_fm_formula(spark):
+    import numpy as np
+    rows = [(1.0, [0, 3]), (0.0, [1, 3]), (1.0, [2]), (0.0, [0, 1, 2])] * 25
+    df = spark.createDataFrame(rows, "label double, b array<int>")
+    vec = df.select("label", M.sparse_vector(M.binary_entries(F.col("b")), 4).alias("features"))
+    model = M.fit(vec, M.FMSettings(max_iter=5))
+    w0, w, v = model.intercept, model.linear.toArray(), model.factors.toArray()
+    for r in model.transform(vec).limit(4).collect():
+        x = r["features"].toArray()
+        r = {"p": float(r["probability"][1])}
+        inter = 0.5 * float(((x @ v) ** 2 - (x ** 2) @ (v ** 2)).sum())
+        assert r["p"] == pytest.approx(1 / (1 + np.exp(-(w0 + x @ w + inter))), abs=1e-9)

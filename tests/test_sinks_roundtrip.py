@@ -40,3 +40,20 @@ def test_text_files_read_as_lines(spark):
         "file_name", F.concat(F.lit("pool/"), F.regexp_extract("file_name", r"([^/]*)$", 1)))
     got = sorted((r["id"], r["p"]) for r in LN.scan_prediction_pool(lines).collect())
     assert got == [("x1", 0.5), ("x2", 0.25)]
+
+
+def test_raw_csv_logs_resolve_columns_by_name(spark):
+    from ctrflow.sources.tables import read_impression_files
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = hand_log(spark)
+    cols = [c for c in log.columns if c not in ("split", "seq")]
+    # Columns written in another order than the log's, to check resolution by header.
+    shuffled = list(reversed(cols))
+    for split in ("train", "valid"):
+        part = log.filter(F.col("split") == split).orderBy("seq").select(*shuffled).coalesce(1)
+        part.write.option("header", True).csv(f"{folder}/{split}")
+    back = read_impression_files(spark, f"{folder}/train", f"{folder}/valid")
+    got = [(r["id"], r["click"], r["split"]) for r in back.orderBy("seq").collect()]
+    want = [(r["id"], r["click"], r["split"]) for r in log.orderBy("seq").collect()]
+    assert got == want
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in log.schema]
