@@ -78,3 +78,16 @@ def test_hour_arithmetic(spark):
     assert [x["s"] for x in r] == ["14110100", "26030100"]
     assert [x["g"] for x in r] == [2, 2]
     assert [x["back"] for x in r] == ["14103123", "26022823"]
+
+
+def test_repartitioning_changes_nothing(spark, sf0001):
+    from ctrflow.sources.tables import read_impressions
+    imp = read_impressions(spark, sf0001)
+    a = sorted(map(tuple, EN.enrich_base(imp).collect()))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        b = sorted(map(tuple, EN.enrich_base(imp.repartition(7, "hour")).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert a == b
