@@ -113,3 +113,14 @@ def test_libsvm_weighted_line_sums_equal_indices(spark):
                                "label int, f array<struct<field:int,index:int,value:double>>")
     got = [r[0] for r in df.select(SK.libsvm_weighted_line(F.col("label"), F.col("f"))).collect()]
     assert got == ["1 4:1.0 6:0.75", "0 3:0.125 10:0.5"]
+
+
+def test_custom_recipe_buckets_match_direct_hashing(spark, sf0001):
+    from ctrflow import jobs
+    from ctrflow.functions.hashing import buckets
+    out = jobs.custom_recipe(spark, sf0001)
+    assert out.select("recipe").distinct().count() == 7
+    bad = out.filter(F.col("buckets") != buckets(F.col("tokens")))
+    assert bad.count() == 0
+    sizes = {r["recipe"]: r["k"] for r in out.groupBy("recipe").agg(F.max(F.size("tokens")).alias("k")).collect()}
+    assert sizes == {"base": 15, "app": 14, "appCat": 14, "appId": 14, "appId9": 12, "appIp": 15, "bannerPos": 16}
