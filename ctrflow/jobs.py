@@ -22,6 +22,7 @@ from ctrflow.operators import counts as C
 from ctrflow.operators import evaluate as EV
 from ctrflow.operators import filters as FL
 from ctrflow.operators.history import user_hour_stats
+from ctrflow.operators.joins import lookup_join
 from ctrflow.plans import encode as EC
 from ctrflow.plans import enrich as EN
 from ctrflow.plans import model as MD
@@ -146,7 +147,7 @@ def segment_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _history_frame(spark: SparkSession, data_dir: str, max_len: int | None) -> DataFrame:
     rows = _imp(spark, data_dir).withColumns({"user": user_key(), "identified": is_identified()})
     stats = user_hour_stats(rows, max_len=max_len)
-    return rows.join(stats.drop("identified"), ["user", "hour"], "left")
+    return lookup_join(rows, stats.drop("identified"), ["user", "hour"], "n_user_hour")
 
 
 def click_history(spark: SparkSession, data_dir: str, max_len: int | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ count ('id-' + device_id is one-to-one), and every unknown-device row shares
 one count, a scalar subquery.  So the full-width rows are shuffled twice.
 Adaptive execution splits skewed join partitions (a shared address or a hot
 user-hour) and broadcasts a side only when its measured size is small.
+The hottest keys of each join are joined by broadcast from a bounded top-k
+(see ``ctrflow.operators.joins``), so no shuffle partition holds a hot key.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ctrflow.functions.identity import is_identified, user_key, with_publisher
 from ctrflow.operators.counts import count_by
-from ctrflow.operators.history import attach_user_hour_stats, user_hour_stats
+from ctrflow.operators.history import user_hour_stats
+from ctrflow.operators.joins import lookup_join
 from ctrflow.schema import SIGNATURE_COLUMNS
 
 BASE_COLUMNS = [
@@ -68,10 +71,9 @@ def enrich(rows: DataFrame, signature: bool = False, max_len: int | None = None)
     rows = with_publisher(rows.withColumns({"user": user_key(), "identified": is_identified()}))
     stats = user_hour_stats(rows, max_len=max_len)
     anonymous_rows = rows.filter(~F.col("identified")).agg(F.count(F.lit(1))).scalar()
-    ip = count_by(rows.select("device_ip"), ["device_ip"], "n_device_ip").withColumnRenamed(
-        "device_ip", "_ip")
-    out = attach_user_hour_stats(rows, stats)
-    out = out.join(ip, out["device_ip"].eqNullSafe(ip["_ip"]), "left").drop("_ip")
+    ip = count_by(rows.select("device_ip"), ["device_ip"], "n_device_ip")
+    out = lookup_join(rows, stats.drop("identified"), ["user", "hour"], "n_user_hour")
+    out = lookup_join(out, ip, ["device_ip"], "n_device_ip", null_safe=True)
     out = out.withColumns({
         "n_device_id": F.when(F.col("identified"), F.col("n_user")).otherwise(anonymous_rows),
         "history2": F.when(F.col("identified"), F.lit("")).otherwise(F.col("history")),
