@@ -433,7 +433,7 @@ def bag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bagged(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = _imp(spark, data_dir)
     bags = BG.bag_features(BG.bag_weights(BG.bag_term_counts(imp)))
-    return PL.bagged_rows(EN.enrich_base(imp), bags)
+    return PL.bagged_rows(EN.enrich_base(imp), bags, BG.group_sizes(imp))
 
 
 def attach_bags(spark: SparkSession, data_dir: str) -> DataFrame:

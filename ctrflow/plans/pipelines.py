@@ -131,19 +131,19 @@ def bag_table(impressions: DataFrame, out_dir: str) -> DataFrame:
     return persist_table(bags, f"{out_dir}/bags", ["channel"])
 
 
-def bagged_rows(enriched_base: DataFrame, bags: DataFrame) -> DataFrame:
+def bagged_rows(enriched_base: DataFrame, bags: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Field-aware rows of the enriched base table with their group bags appended."""
     keep = ["seq", "id", "click", "split", "channel", "device_id", "device_ip", "device_model"]
     enc = EC.encode(enriched_base, EC.BASE_RECIPE, keep=keep)
     fa = enc.withColumn("features", EC.field_aware(F.col("features")))
-    return BG.attach_bags(fa, bags).drop("group_key", "device_id", "device_ip", "device_model")
+    return BG.attach_bags(fa, bags, sizes).drop("group_key", "device_id", "device_ip", "device_model")
 
 
 def model_bag(impressions: DataFrame, enriched: DataFrame, out_dir: str,
               settings: M.FMSettings = M.FMSettings()) -> DataFrame:
     """Bag models: field-aware features plus per-user publisher bags, one FM per channel."""
     bags = bag_table(impressions, out_dir)
-    joined = bagged_rows(base_from_enriched(enriched), bags)
+    joined = bagged_rows(base_from_enriched(enriched), bags, BG.group_sizes(impressions))
     joined = persist_table(joined, f"{out_dir}/encoded/bag", ["split", "channel"])
     SK.write_text(joined.filter(F.col("click").isNotNull()).select(
         "split", "channel", SK.libsvm_weighted_line(F.col("click"), F.col("features")).alias("line")),

@@ -24,3 +24,21 @@ def test_null_keys_join_null_safely(spark):
         got = sorted(map(tuple, lookup_join(rows, table, ["k"], "n", hot_rows=hot_rows, null_safe=True)
                          .select("seq", "n").collect()))
         assert got == [(1, 2), (2, 1), (3, 2), (4, 1)]
+
+
+def test_bags_attach_the_same_with_and_without_size_split(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ctrflow.operators import bags as BG
+    from ctrflow.plans import encode as EC
+    from ctrflow.plans import enrich as EN
+    from ctrflow.sources.tables import read_impressions
+    imp = read_impressions(spark, sf001)
+    bags = BG.bag_features(BG.bag_weights(BG.bag_term_counts(imp)))
+    enc = EC.encode(EN.enrich_base(imp), EC.BASE_RECIPE,
+                    keep=["seq", "channel", "device_id", "device_ip", "device_model"])
+    enc = enc.withColumn("features", EC.field_aware(F.col("features")))
+    a = {r["seq"]: r["features"] for r in BG.attach_bags(enc, bags).collect()}
+    b = {r["seq"]: r["features"] for r in BG.attach_bags(enc, bags, BG.group_sizes(imp)).collect()}
+    assert a == b and len(a) == enc.count()
+    assert sum(len(v) > 15 for v in a.values()) > 0
