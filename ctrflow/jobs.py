@@ -231,8 +231,8 @@ def hour_token(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _value_counts_joined(imp: DataFrame, field: str) -> DataFrame:
-    counts = C.count_by(imp.select(field), [field], "_n").withColumnRenamed(field, "_v")
-    return imp.join(counts, imp[field].eqNullSafe(counts["_v"]), "left")
+    counts = C.count_by(imp.select(field), [field], "_n")
+    return lookup_join(imp, counts, [field], "_n", null_safe=True)
 
 
 def rare_backoff(spark: SparkSession, data_dir: str, field: str = "device_ip", threshold: int = 1000) -> DataFrame:
@@ -252,7 +252,7 @@ def capped_count(spark: SparkSession, data_dir: str, name: str = "smooth_user_ho
     """The user's impressions in the same hour, one shared token above the cap."""
     imp = _imp(spark, data_dir).withColumn("user", user_key())
     uh = C.count_by(imp.select("user", "hour"), ["user", "hour"], "_n")
-    return imp.join(uh, ["user", "hour"], "left").select(
+    return lookup_join(imp, uh, ["user", "hour"], "_n").select(
         "seq", TK.capped_count(name, F.col("_n"), threshold).alias("token"))
 
 
@@ -277,7 +277,7 @@ def log_bucket(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataF
     """Identical-impression counts, on a log scale above the threshold."""
     imp = _imp(spark, data_dir).withColumn("_sig", EN.signature_key())
     sig = imp.groupBy("_sig").agg(F.count(F.lit(1)).alias("_n"))
-    return imp.join(sig, "_sig", "left").select("seq", TK.log_bucket(F.col("_n"), threshold).alias("token"))
+    return lookup_join(imp, sig, ["_sig"], "_n").select("seq", TK.log_bucket(F.col("_n"), threshold).alias("token"))
 
 
 def vocabulary_backoff(spark: SparkSession, data_dir: str, min_occur: int = 4, max_occur: int = 100) -> DataFrame:

@@ -68,9 +68,12 @@ def filter_frequency(rows: DataFrame, field: str = "device_ip", n: int = 3,
     with exactly n rows are found by an aggregation and applied with a semi
     join (NULL is a value of its own).
     """
+    from ctrflow.operators.joins import lookup_join
     base = rows if counted is None else counted
-    hits = count_by(base.select(field), [field]).filter(F.col("n") == n).select(F.col(field).alias("_v"))
-    return rows.join(hits, rows[field].eqNullSafe(hits["_v"]), "left_semi")
+    counts = count_by(base.select(field), [field], "_n")
+    # Every row learns its value's count (hot values by bounded broadcast), then
+    # the exact-count test is a plain filter.
+    return lookup_join(rows, counts, [field], "_n", null_safe=True).filter(F.col("_n") == n).drop("_n")
 
 
 def distinct_users(rows: DataFrame) -> DataFrame:
@@ -81,9 +84,11 @@ def distinct_users(rows: DataFrame) -> DataFrame:
 
 def filter_seen_users(rows: DataFrame, cold: bool = False) -> DataFrame:
     """All training rows, plus validation rows whose user is (or, cold, is not) in training."""
-    train_users = rows.filter(F.col("split") == TRAIN).select(user_key().alias("_user")).distinct()
+    from ctrflow.operators.joins import lookup_join
+    train_users = count_by(rows.filter(F.col("split") == TRAIN).select(user_key().alias("_user")), ["_user"], "_n")
     valid = rows.filter(F.col("split") == VALID).withColumn("_user", user_key())
-    kept_valid = valid.join(train_users, "_user", "left_anti" if cold else "left_semi").drop("_user")
+    seen = lookup_join(valid, train_users, ["_user"], "_n")
+    kept_valid = seen.filter(F.col("_n").isNull() if cold else F.col("_n").isNotNull()).drop("_user", "_n")
     return rows.filter(F.col("split") == TRAIN).unionByName(kept_valid)
 
 

@@ -82,7 +82,7 @@ def enrich(rows: DataFrame, signature: bool = False, max_len: int | None = None)
     if signature:
         sig = (rows.select(signature_key().alias("_sig")).groupBy("_sig")
                .agg(F.count(F.lit(1)).alias("n_signature")))
-        out = out.withColumn("_sig", signature_key()).join(sig, "_sig", "left").drop("_sig")
+        out = lookup_join(out.withColumn("_sig", signature_key()), sig, ["_sig"], "n_signature").drop("_sig")
     return out
 
 
