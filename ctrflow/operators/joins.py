@@ -3,9 +3,11 @@
 A table of per-key statistics (one row per key) carries, for each key, the
 number of impressions holding it.  The hottest keys -- at most ``max_hot_keys``
 of them, the top of that count, so the broadcast side is bounded by a fixed
-number of rows whatever the data size -- are joined by broadcast, map-side;
-every other row goes through the ordinary shuffle join.  A key holding a
-third of all impressions therefore never lands in one shuffle partition.
+number of rows whatever the data size -- take their values from a broadcast
+join, map-side.  In the shuffle join that serves all other keys, the rows of
+hot keys carry a salt that matches nothing and spreads them evenly over the
+partitions.  A key holding a third of all impressions therefore never lands
+in one shuffle partition, and the input is read once.
 """
 
 from __future__ import annotations
@@ -32,11 +34,17 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], count_col: s
     values = [c for c in table.columns if c not in keys]
     hk = [f"_hk{i}" for i in range(len(keys))]
     hot = (table.filter(F.col(count_col) >= hot_rows).orderBy(F.col(count_col).desc()).limit(max_hot_keys)
-           .select(*[F.col(k).alias(h) for k, h in zip(keys, hk)], *values, F.lit(True).alias("_hot")))
+           .select(*[F.col(k).alias(h) for k, h in zip(keys, hk)],
+                   *[F.col(v).alias(f"_hv_{v}") for v in values], F.lit(True).alias("_hot")))
     first = rows.join(F.broadcast(hot), _cond(rows, hot, keys, hk, null_safe), "left").drop(*hk)
-    done = first.filter(F.col("_hot").isNotNull()).drop("_hot")
-    rest = first.filter(F.col("_hot").isNull()).select(*rows.columns)
+    is_hot = F.col("_hot").isNotNull()
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(1 << 30)) + 1
+                  ).otherwise(F.lit(0).cast("bigint"))
+    first = first.withColumn("_salt", salt)
     tk = [f"_tk{i}" for i in range(len(keys))]
-    t = table.select(*[F.col(k).alias(h) for k, h in zip(keys, tk)], *values)
-    cold = rest.join(t, _cond(rest, t, keys, tk, null_safe), "left").drop(*tk)
-    return done.unionByName(cold)
+    t = table.select(*[F.col(k).alias(h) for k, h in zip(keys, tk)],
+                     *[F.col(v).alias(f"_cv_{v}") for v in values], F.lit(0).cast("bigint").alias("_tsalt"))
+    cond = _cond(first, t, keys, tk, null_safe) & (first["_salt"] == t["_tsalt"])
+    joined = first.join(t, cond, "left")
+    return joined.select(*rows.columns, *[F.when(is_hot, F.col(f"_hv_{v}")).otherwise(F.col(f"_cv_{v}")).alias(v)
+                                          for v in values])
