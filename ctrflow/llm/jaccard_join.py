@@ -7,8 +7,8 @@
    their prefixes.  Each set may lengthen its prefix by l - 1 shingles and then asks
    for l shared ones; l is chosen by the estimated number of candidates.
 4. Sets that share prefix shingles are first compared with one leader per shingle.
-   What the leaders have joined needs no more comparisons; all other candidate pairs,
-   those between different components, are compared exactly.
+   What the leaders have joined needs no more comparisons; all other candidates meet
+   in cells of bounded size.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ from ctrflow.sources.tables import read_table
 BUNDLE_BYTES = 8 << 20
 RANGE_SHINGLES = 1_000_000
 MOST_MATCHES = 8
+LEADER_ROUNDS = 2
+#: Sets on either side of a group of comparisons.
+CELL_SETS = 512
 #: Cost of comparing one candidate, in entries of a shingle's list.
 COMPARISON_COST = 20
 
@@ -181,6 +184,99 @@ def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
     return F.least(n, m) * 100 >= percent * F.greatest(n, m)
 
 
+def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` with the parts joined that similar pairs (a, b) of ids connect."""
+    parts = placed.select("id", "part").distinct()
+    side = lambda name: parts.select(F.col("id").alias(name), F.col("part").alias(f"part_{name}"))
+    between = links.join(side("a"), "a").join(side("b"), "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+    joined = connected_components(between)
+    return (placed.join(joined, placed["part"] == joined["node"], "left")
+            .select("shingle", "id", "n", "matches", F.coalesce("component", "part").alias("part")))
+
+
+def _join_leaders(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The prefixes with ``part``, the smallest id of those that comparisons with leaders have joined.
+
+    In each round, every shingle's leader is the holder that comes first in a new random
+    order, and each set is compared with the leader it shares most with, unless they are
+    joined already.  Most of a large group of near copies is joined by so few comparisons.
+    """
+    placed = prefixes.withColumn("part", F.col("id"))
+    for number in range(LEADER_ROUNDS):
+        order = F.struct(F.xxhash64("id", F.lit(number)), "id", "n", "part")
+        leaders = placed.groupBy("shingle").agg(F.min(order).alias("leader"), F.min("part").alias("low"), F.max("part").alias("high"))
+        led = (placed.join(leaders.filter("low < high").select("shingle", "leader"), "shingle").filter("part <> leader.part")
+               .filter(_sizes_fit(F.col("n"), F.col("leader.n"), percent))
+               .groupBy(F.col("id").alias("a"), F.col("leader.id").alias("b")).count()
+               .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
+        placed = stored(_merged(placed, stored(_similar(led, sets, percent), "similar-pairs")), "placed-prefixes")
+    return placed
+
+
+def _compare_rest(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different parts, from all pairs that share a prefix shingle.
+
+    Sets connected by shingles of several parts form a cluster.  All sets of a cluster
+    meet those outside its largest part, in cells of bounded size, which return only
+    the links that join something new.
+    """
+    shared = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("id").alias("first"))
+    touching = placed.join(shared.filter("low < high").select("shingle", "first"), "shingle")
+    clusters = connected_components(touching.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    members = stored(placed.groupBy("id", "part", "matches").agg(F.count("*").alias("prefix"))
+                     .join(clusters.withColumnRenamed("component", "cluster"), F.col("id") == F.col("node")).drop("node"), "clusters")
+    sizes = members.groupBy("cluster", "part").count().groupBy("cluster").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "part")).alias("largest"))
+    blocks = lambda n: F.ceil(n / CELL_SETS).cast("bigint")
+    whole = (members.join(sizes, "cluster").join(sets, "id")
+             .withColumns({"rows": blocks(F.col("size")), "columns": blocks(F.col("size") - F.col("largest.count"))}))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    fields = ["cluster", "id", "part", "n", "matches", "prefix", "shingles"]
+    cells = (whole.select(*fields, own("rows").alias("row"), every("columns").alias("column"), F.lit(False).alias("outside"))
+             .unionByName(whole.filter("part <> largest.part").select(
+                 *fields, every("rows").alias("row"), own("columns").alias("column"), F.lit(True).alias("outside"))))
+    return cells.groupBy("cluster", "row", "column").applyInArrow(_cell(percent), "a bigint, b bigint")
+
+
+def _cell(percent: int):
+    def compare(cell: pa.Table) -> pa.Table:
+        """Compare the sets outside the largest part with all others of the cell that share enough of their prefixes."""
+        sides = []
+        for outside in (False, True):
+            side = cell.filter(pc.equal(cell["outside"], outside))
+            columns = {c: side[c].to_numpy() for c in ("id", "part", "n", "matches", "prefix")}
+            sides.append((columns, [np.frombuffer(s, np.int64) for s in side["shingles"].to_pylist()]))
+        (rows, row_sets), (others, other_sets) = sides
+        links, parts = [], {int(p): int(p) for p in np.concatenate([rows["part"], others["part"]])}
+
+        def part(x: int) -> int:
+            while parts[x] != x:
+                parts[x] = x = parts[parts[x]]
+            return x
+
+        if row_sets and other_sets:
+            prefixes = np.concatenate([s[:k] for s, k in zip(row_sets, rows["prefix"])])
+            holder = np.repeat(np.arange(len(row_sets)), rows["prefix"])
+            order = np.argsort(prefixes, kind="stable")
+            prefixes, holder = prefixes[order], holder[order]
+            for i, shingles in enumerate(other_sets):
+                wanted = shingles[: others["prefix"][i]]
+                low, high = np.searchsorted(prefixes, wanted), np.searchsorted(prefixes, wanted, "right")
+                found = np.concatenate([holder[a:b] for a, b in zip(low, high) if a < b] or [holder[:0]])
+                shared, n = np.bincount(found, minlength=len(row_sets)), others["n"][i]
+                fit = np.minimum(rows["n"], n) * 100 >= percent * np.maximum(rows["n"], n)
+                for j in np.flatnonzero(fit & (shared > 0) & (shared >= np.minimum(rows["matches"], others["matches"][i]))):
+                    a, b = part(int(rows["part"][j])), part(int(others["part"][i]))
+                    if a != b:
+                        common = len(np.intersect1d(row_sets[j], shingles, True))
+                        if common * 100 >= percent * (n + rows["n"][j] - common):
+                            parts[max(a, b)] = min(a, b)
+                            links.append((int(rows["id"][j]), int(others["id"][i])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return compare
+
+
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 5,
                      percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id) per row: groups of texts linked by Jaccard similarity.
@@ -200,28 +296,9 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     sets = stored(sets.join(firsts.select(F.col("first").alias("id")).distinct(), "id", "left_semi"), "shingle-sets")
     prefixes = stored(_prefixes(sets, percent), "shingle-prefixes")
 
-    leaders = prefixes.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("leader"), F.count("*").alias("held"))
-    led = (prefixes.join(leaders.filter("held > 1"), "shingle").filter("id <> leader.id")
-           .filter(_sizes_fit(F.col("n"), F.col("leader.n"), percent))
-           .groupBy(F.col("id").alias("a"), F.col("leader.id").alias("b")).count()
-           .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
-    links = stored(_similar(led, sets, percent), "similar-pairs")
-    groups = connected_components(links)
-
-    placed = stored(prefixes.join(groups, prefixes["id"] == groups["node"], "left").select(
-        "shingle", "id", "n", "matches", F.coalesce("component", "id").alias("part")), "placed-prefixes")
-    mixed = (placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-             .filter("low < high").select("shingle"))
-    parts = placed.join(mixed, "shingle", "left_semi").select("shingle", "part").distinct()
-    across = (parts.withColumnRenamed("part", "part_a").join(parts.withColumnRenamed("part", "part_b"), "shingle")
-              .filter("part_a < part_b"))
-    side = lambda name: placed.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in ("part", "id", "n", "matches")])
-    pairs = (across.join(side("a"), ["shingle", "part_a"]).join(side("b"), ["shingle", "part_b"])
-             .filter(_sizes_fit(F.col("n_a"), F.col("n_b"), percent))
-             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-             .agg(F.count("*").alias("shared"), F.first(F.least("matches_a", "matches_b")).alias("asked"))
-             .filter("shared >= asked"))
-    groups = connected_components(links.unionByName(_similar(pairs, sets, percent)))
+    placed = _join_leaders(prefixes, sets, percent)
+    groups = (_merged(placed, _compare_rest(placed, sets, percent))
+              .select(F.col("id").alias("node"), F.col("part").alias("component")).distinct())
 
     named = firsts.join(groups, firsts["first"] == groups["node"], "left").select(
         F.col("content").alias("_content"), F.coalesce("component", "first").alias("component"))
