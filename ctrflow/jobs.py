@@ -187,8 +187,8 @@ def attach_counts(spark: SparkSession, data_dir: str, store_path: str | None = N
 def enrich_segment(spark: SparkSession, data_dir: str, model: str = "bannerPos") -> DataFrame:
     """The enriched table of one segment, counts and histories inside the segment."""
     segments = FL.segment_rules_by_model(read_segment_rules(spark, data_dir))
-    table = EN.enrich_segment(_imp(spark, data_dir), FL.rule_condition(segments[model]))
     out = new_output_dir(spark, f"enrich_segment-{model}")
+    table = PL.persist_table(EN.enrich_segment(_imp(spark, data_dir), FL.rule_condition(segments[model])), f"{out}/table")
     SK.write_csv(table, f"{out}/csv", ["split"])
     return table
 
@@ -443,14 +443,24 @@ def attach_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen hashed binary features per enriched row; hashed rows written per split and channel."""
-    enc = PL.persist_table(EC.encode_base(EN.enrich_base(_imp(spark, data_dir))),
-                           new_output_dir(spark, "encode_base") + "/table")
+    out = new_output_dir(spark, "encode_base")
+    enc = PL.persist_table(EC.encode_base(EN.enrich_base(_imp(spark, data_dir))), f"{out}/table")
+    _write_lines(enc, SK.hashed_line, f"{out}/sp")
     return enc
 
 
+def _write_lines(rows: DataFrame, line, path: str) -> None:
+    """Encoded rows as text files per split and channel, in seq order."""
+    lines = rows.select("split", "channel", "seq", line(F.col("id"), F.col("click"), F.col("features")).alias("line"))
+    SK.write_text(lines, path, ["split", "channel"], order_by=["split", "channel", "seq"])
+
+
 def encode_field_aware(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifteen numbered, equally weighted hashed features per enriched row."""
-    return EC.encode_field_aware(EN.enrich_base(_imp(spark, data_dir)))
+    """Fifteen numbered, equally weighted hashed features per enriched row; rows written per split and channel."""
+    out = new_output_dir(spark, "encode_field_aware")
+    enc = PL.persist_table(EC.encode_field_aware(EN.enrich_base(_imp(spark, data_dir))), f"{out}/table")
+    _write_lines(enc, SK.field_aware_line, f"{out}/sp")
+    return enc
 
 
 # ---- scans and sinks -----------------------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ctrflow.functions.identity import channel, user_key
 from ctrflow.schema import CHANNELS, RAW_COLUMNS, SIGNATURE_COLUMNS, SPLITS
+from ctrflow.session import path_exists
 
 COUNT_KINDS = ["device_id", "device_ip", "user", "user_hour"]
 
@@ -141,17 +142,16 @@ class CountStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _ledger(self):
-        try:
-            return self.spark.read.parquet(f"{self.path}/ledger")
-        except Exception:  # no batch merged yet
-            return None
-
     def merged_batches(self) -> dict[str, int]:
-        """{batch id: version} of committed merges (one small row per batch)."""
-        ledger = self._ledger()
-        if ledger is None:
+        """{batch id: version} of committed merges (one small row per batch).
+
+        Only a ledger that does not exist means that nothing was merged; one that
+        cannot be read raises an error, and the store stays as it is.
+        """
+        path = f"{self.path}/ledger"
+        if not path_exists(self.spark, path):
             return {}
+        ledger = self.spark.read.schema("batch string, version int").parquet(path)
         return {r["batch"]: r["version"] for r in ledger.collect()}
 
     def table(self) -> DataFrame:

@@ -28,9 +28,10 @@ def _cond(left: DataFrame, right: DataFrame, keys: list[str], rkeys: list[str],
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], count_col: str,
                 hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
-                null_safe: bool = False) -> DataFrame:
+                null_safe: bool = False, spread_by: str = "seq") -> DataFrame:
     """``rows`` LEFT JOIN ``table`` on ``keys``; ``table`` has one row per key and
-    ``count_col`` is the number of ``rows`` holding the key."""
+    ``count_col`` is the number of ``rows`` holding the key.  Rows of hot keys spread by
+    the column ``spread_by``, or by all columns where it is missing."""
     values = [c for c in table.columns if c not in keys]
     hk = [f"_hk{i}" for i in range(len(keys))]
     hot = (table.filter(F.col(count_col) >= hot_rows).orderBy(F.col(count_col).desc()).limit(max_hot_keys)
@@ -38,7 +39,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], count_col: s
                    *[F.col(v).alias(f"_hv_{v}") for v in values], F.lit(True).alias("_hot")))
     first = rows.join(F.broadcast(hot), _cond(rows, hot, keys, hk, null_safe), "left").drop(*hk)
     is_hot = F.col("_hot").isNotNull()
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(1 << 30)) + 1
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*([spread_by] if spread_by in rows.columns else rows.columns)), F.lit(1 << 30)) + 1
                   ).otherwise(F.lit(0).cast("bigint"))
     first = first.withColumn("_salt", salt)
     tk = [f"_tk{i}" for i in range(len(keys))]

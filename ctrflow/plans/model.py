@@ -90,7 +90,8 @@ def fit(train: DataFrame, settings: FMSettings = FMSettings()) -> FMClassificati
 def score(model: FMClassificationModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """Click probability p for every row, keeping the ``keep`` columns."""
     scored = model.transform(rows.select(*keep, "features"))
-    return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias("p"))
+    p = vector_to_array(F.col("probability"))[1]
+    return scored.select(*keep, F.greatest(F.least(p, F.lit(1 - 1e-15)), F.lit(1e-15)).alias("p"))
 
 
 def training_frame(encoded: DataFrame, vector: Column) -> DataFrame:

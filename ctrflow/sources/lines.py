@@ -94,13 +94,13 @@ def scan_sparse_rows(lines: DataFrame, prefix: str = "sp/") -> DataFrame:
                                                      t.try_cast("int").alias("index"),
                                                      F.lit(1.0).alias("value")))
     aware = F.transform("_f", lambda t: F.struct(
-        F.split(t, ":")[0].try_cast("int").alias("field"),
-        F.split(t, ":")[1].try_cast("int").alias("index"),
-        F.split(t, ":")[2].try_cast("double").alias("value")))
+        F.get(F.split(t, ":"), 0).try_cast("int").alias("field"),
+        F.get(F.split(t, ":"), 1).try_cast("int").alias("index"),
+        F.get(F.split(t, ":"), 2).try_cast("double").alias("value")))
     is_bag = F.col("file_name").startswith(prefix + "bag.")
     return rows.select(
-        "file_name", "line_no", F.col("_p")[0].alias("id"),
-        F.when(F.col("_p")[1] != "", F.col("_p")[1].try_cast("int")).alias("label"),
+        "file_name", "line_no", F.get("_p", 0).alias("id"),
+        F.when(F.get("_p", 1) != "", F.get("_p", 1).try_cast("int")).alias("label"),
         F.when(is_bag, aware).otherwise(binary).cast(FEATURE_TYPE).alias("features"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ctrflow.schema import IMPRESSION_SCHEMA
@@ -40,6 +40,23 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).select("file_name", "line_no", "line")
 
 
+def _in_file_order(raw: DataFrame) -> DataFrame:
+    """``raw`` with ``seq``: rows counted from 0 by split, file path, block and place within the block.
+
+    Spark packs blocks of several files into one task in any order, but keeps the rows
+    of a block together; only one row per block is sorted.
+    """
+    rows = raw.withColumns({"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start"),
+                            "_row": F.monotonically_increasing_id()})
+    before = Window.orderBy("split", "_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy("split", "_file", "_start").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    blocks = blocks.withColumnsRenamed({"split": "_in", "_file": "_path", "_start": "_from"})
+    same = F.col("split").eqNullSafe(F.col("_in")) & (F.col("_file") == F.col("_path")) & (F.col("_start") == F.col("_from"))
+    return (rows.join(blocks, same)
+            .select(*raw.columns, (F.col("_row") - F.col("_first") + F.col("_before")).alias("seq")))
+
+
 def read_impression_csv(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
     """A raw comma-separated log with a header line, every column read as text and
     resolved by its header name (no type inference).  Missing ``split`` is set to
@@ -48,16 +65,16 @@ def read_impression_csv(spark: SparkSession, path: str, split: str | None = None
     if "split" not in raw.columns:
         raw = raw.withColumn("split", F.lit(split))
     if "seq" not in raw.columns:
-        raw = raw.withColumn("seq", F.monotonically_increasing_id())
+        raw = _in_file_order(raw)
     return conform_impressions(raw)
 
 
 def read_impression_files(spark: SparkSession, train_path: str, valid_path: str) -> DataFrame:
     """A training and a validation CSV log as one table; seq follows file order, training first."""
-    both = (spark.read.option("header", True).option("quote", "\u0000").csv(train_path).withColumn("split", F.lit("train"))
-            .unionByName(spark.read.option("header", True).option("quote", "\u0000").csv(valid_path)
-                         .withColumn("split", F.lit("valid"))))
-    return conform_impressions(both.withColumn("seq", F.monotonically_increasing_id()))
+    read = lambda path, split: _in_file_order(
+        spark.read.option("header", True).option("quote", "\u0000").csv(path).withColumn("split", F.lit(split)))
+    train, valid = read(train_path, "train"), read(valid_path, "valid")
+    return conform_impressions(train.unionByName(valid.withColumn("seq", F.col("seq") + train.count())))
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int = 1_000_000) -> DataFrame:
