@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrflow.llm.storage import path_exists, tokenizer_file
+from ctrflow.llm.storage import tokenizer_file
 from ctrflow.llm.subwords import text_encoder
-from ctrflow.session import new_output_dir
+from ctrflow.session import new_output_dir, path_exists
 from ctrflow.sources.tables import read_table
 
 CACHE_SCHEMA = "tokenizer string, content binary, tokens bigint"
