@@ -32,7 +32,7 @@ from ctrflow.sources.tables import read_table
 BUNDLE_BYTES = 8 << 20
 RANGE_SHINGLES = 1_000_000
 MOST_MATCHES = 8
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 1
 #: Sets on either side of a group of comparisons.
 CELL_SETS = 512
 #: Cost of comparing one candidate, in entries of a shingle's list.
