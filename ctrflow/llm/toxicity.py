@@ -170,7 +170,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         lexicon = Lexicon(model.entries)
         for texts in batches:
             sums = [model.intercept + model.weights[list(lexicon.matches(words_of(t.as_py())))].sum() for t in texts]
-            yield pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, np.float64), -700, 700))), pa.float64())
+            yield pa.array(np.exp(-np.logaddexp(0, -np.array(sums, np.float64))), pa.float64())
     return docs.withColumn("score", score(F.col(text)))
 
 
