@@ -2,11 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ctrflow.llm.storage import stored
 
+#: Nodes that a task holds in memory before it passes their stars on, about.
+LOCAL_NODES = 1_000_000
+
+
+def _joined_locally(edges: DataFrame) -> DataFrame:
+    """The edges that each task reads, as stars around the smallest node that they connect."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while x in above:
+                up = above[x]
+                above[x] = x = above.get(up, up)
+            return x
+
+        def stars() -> pa.RecordBatch:
+            nodes = list(above)
+            return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(top, nodes), pa.int64())], ["a", "b"])
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                a, b = top(a), top(b)
+                if a != b:
+                    above[max(a, b)] = min(a, b)
+            if len(above) >= LOCAL_NODES:
+                yield stars()
+                above.clear()
+        yield stars()
+    return edges.mapInArrow(join, "a bigint, b bigint")
+
 
 def _towards_smallest(edges: DataFrame, all_neighbours: bool) -> DataFrame:
     """Link each node's neighbours (the larger ones, or the smaller ones and itself) to its smallest neighbour."""
@@ -25,18 +58,18 @@ def _towards_smallest(edges: DataFrame, all_neighbours: bool) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node of the edges (a, b); a component is named by its smallest node.
 
-    Each step relinks neighbours to the smallest one, by grouped minima and joins, so no
-    group is gathered in one place; the number of steps grows with the logarithm of
-    the longest path.  The edges of each step are written to shared storage.
+    Tasks first join what their own edges connect.  Each step then relinks neighbours to
+    the smallest one, by grouped minima and joins, so no group is gathered in one place;
+    the number of steps grows with the logarithm of the longest path.  The edges of each
+    step are written to shared storage.
     """
     def state(graph: DataFrame) -> tuple:
         return tuple(graph.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    current = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                     .filter("a <> b").distinct(), "links")
+    current = stored(_joined_locally(edges.select("a", "b").filter("a <> b")), "links")
     before = None
     while (now := state(current)) != before:
         before = now
-        current = stored(_towards_smallest(_towards_smallest(current, True), False), "links")
+        current = stored(_joined_locally(_towards_smallest(_towards_smallest(current, True), False)), "links")
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
