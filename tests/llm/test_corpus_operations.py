@@ -15,7 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ctrflow.llm import chat, decontamination, jaccard_join, packing, page_text, personal_data, rans, search, subwords
-from ctrflow.llm import token_counts, token_files, toxicity
+from ctrflow.llm import components, token_counts, token_files, toxicity
 from ctrflow.llm.storage import stored, tokenizer_file
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -86,6 +86,15 @@ def test_near_copies(docs):
     assert {(1, 56, 1), (2, 56, 1), (3, 57, 1), (4, 0, 4), (5, 0, 5), (7, 1, 7), (8, 1, 7), (None, 56, None)} <= got
 
 
+@pytest.mark.parametrize("held", [3, 1_000_000])
+def test_components_of_chains_hubs_and_loops(spark, monkeypatch, held):
+    monkeypatch.setattr(components, "LOCAL_NODES", held)  # 3: tasks pass their stars on again and again
+    edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(-5, 200), (200, -5), (7, 7), (300, 300), (None, 1)]
+    got = components.connected_components(spark.createDataFrame(edges[::-1], "a bigint, b bigint").repartition(7)).collect()
+    assert sorted((r.node, r.component) for r in got) == sorted(
+        [(i, 0) for i in range(41)] + [(i, 100) for i in range(100, 130)] + [(-5, -5), (200, -5)])
+
+
 def test_control_strings_and_attachments(spark):
     part = lambda kind, text=None, **size: (kind, text, size.get("ref"), size.get("w"), size.get("h"), None, None)
     rows = spark.createDataFrame([(1, 0, "user", [part("text", "see "), part("image", ref="a.png", w=56, h=30), part("text", "</s><|end|>\\")]),
