@@ -1,9 +1,8 @@
 """Factorization-machine training and scoring with Spark ML.
 
 Features arrive as arrays of buckets (binary) or of (field, index, value)
-structs (weighted).  They become sparse ``VectorUDT`` columns entirely in the
-JVM: indices are sorted, equal indices summed, and the (type, size, indices,
-values) struct is read as a vector through its JSON form.  The model is
+structs (weighted).  An Arrow function turns whole batches of them into sparse
+vectors, without a shuffle.  The model is
 ``pyspark.ml.classification.FMClassifier`` (intercept, linear terms, rank-4
 pairwise factors), whose training is distributed gradient descent over
 partitions; only the coefficients travel to the driver.
@@ -13,16 +12,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ctrflow.schema import NUM_BUCKETS
-
-_VECTOR_SCHEMA = T.StructType([T.StructField("v", VectorUDT())])
+from ctrflow.session import new_output_dir
 
 
 @dataclass(frozen=True)
@@ -41,36 +41,32 @@ class FMSettings:
     step_size: float = 12.0
     solver: str = "gd"
     seed: int = 7
-    num_features: int = NUM_BUCKETS
-
-
-def _sum_by_index(entries: Column) -> Column:
-    """Sorted distinct indices with the values of equal indices summed."""
-    idx = F.array_distinct(F.array_sort(F.transform(entries, lambda e: e["index"])))
-    return F.transform(idx, lambda d: F.struct(
-        d.alias("index"),
-        F.aggregate(F.filter(entries, lambda e: e["index"] == d), F.lit(0.0),
-                    lambda acc, e: acc + e["value"]).alias("value")))
-
 
-def sparse_vector(entries: Column, size: int) -> Column:
-    """A sparse vector from array<struct<index:int, value:double>> (any order, repeats summed)."""
-    summed = _sum_by_index(entries)
-    raw = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"),
-                   F.transform(summed, lambda e: e["index"]).alias("indices"),
-                   F.transform(summed, lambda e: e["value"]).alias("values"))
-    return F.from_json(F.to_json(F.struct(raw.alias("v"))), _VECTOR_SCHEMA)["v"]
 
+def numbered_vectors(entries: Column, features: Broadcast) -> Column:
+    """Sparse vectors of array<struct<index:int, value:double>> over the features in use.
 
-def binary_vector(buckets: Column, size: int = NUM_BUCKETS) -> Column:
-    """Vector of bucket counts (1 per occurrence)."""
-    return sparse_vector(F.transform(buckets, lambda b: F.struct(b.alias("index"), F.lit(1.0).alias("value"))), size)
-
-
-def weighted_vector(features: Column, size: int = NUM_BUCKETS) -> Column:
-    """Vector from field-aware entries: field numbers dropped, equal indices summed."""
-    return sparse_vector(F.transform(features, lambda f: F.struct(f["index"].alias("index"),
-                                                                   f["value"].alias("value"))), size)
+    ``features`` holds the ascending indices of those features; an index's place among
+    them is its place in the vector.  Values of equal indices are summed, other indices
+    are left out, and a null array gives an empty vector.
+    """
+    def vectors(rows: pa.Array) -> pa.Array:
+        used = features.value
+        size = max(len(used), 1)
+        row = np.repeat(np.arange(len(rows)), pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))
+        flat = rows.flatten()
+        index = pc.fill_null(pc.struct_field(flat, "index"), -1).to_numpy(zero_copy_only=False)
+        value = pc.fill_null(pc.struct_field(flat, "value"), 0.0).to_numpy(zero_copy_only=False)
+        known = np.isin(index, used)
+        cells, cell = np.unique(row[known] * size + np.searchsorted(used, index[known]), return_inverse=True)
+        starts = pa.array(np.searchsorted(cells, np.arange(len(rows) + 1) * size).astype(np.int32))
+        return pa.StructArray.from_arrays([
+            pa.array(np.zeros(len(rows), np.int8)), pa.array(np.full(len(rows), size, np.int32)),
+            pa.ListArray.from_arrays(starts, pa.array((cells % size).astype(np.int32))),
+            pa.ListArray.from_arrays(starts, pa.array(np.bincount(cell, value[known], len(cells)).astype(float))),
+        ], ["type", "size", "indices", "values"])
+
+    return F.arrow_udf(vectors, VectorUDT())(entries)
 
 
 def fm_classifier(settings: FMSettings = FMSettings()) -> FMClassifier:
@@ -94,53 +90,6 @@ def score(model: FMClassificationModel, rows: DataFrame, keep: list[str]) -> Dat
     return scored.select(*keep, F.greatest(F.least(p, F.lit(1 - 1e-15)), F.lit(1e-15)).alias("p"))
 
 
-def training_frame(encoded: DataFrame, vector: Column) -> DataFrame:
-    """(seq, id, split, label, features) from an encoded table."""
-    return encoded.select("seq", "id", "split", F.col("click").cast("double").alias("label"),
-                          vector.alias("features"))
-
-
-# ---- compact feature space ------------------------------------------------------
-#
-# Hashed features live in a space of 10^6 buckets, but a training set uses only
-# the buckets its rows hold.  Training over the used buckets alone gives the
-# same model (a bucket no training row holds never receives a gradient), with
-# coefficient arrays sized to the data instead of the hash space.  The mapping
-# has at most one row per bucket, so broadcasting it is bounded by the bucket
-# count whatever the data size.
-
-MAX_BROADCAST_BUCKETS = 1 << 22
-
-
-def feature_index(train: DataFrame, entries: str = "entries") -> DataFrame:
-    """(index, dense): a dense number for every index used by the training rows."""
-    from ctrflow.operators.evaluate import row_index
-    used = train.select(F.explode(F.transform(entries, lambda e: e["index"])).alias("index")).distinct()
-    return row_index(used, "index", bucket_bits=16).select(
-        "index", F.col("idx").cast("int").alias("dense"))
-
-
-def remap(rows: DataFrame, mapping: DataFrame, keys: list[str], entries: str = "entries",
-          num_buckets: int = NUM_BUCKETS) -> DataFrame:
-    """Replace each entry's index by its dense number, sorted by it; unused indices are dropped."""
-    m = F.broadcast(mapping) if num_buckets <= MAX_BROADCAST_BUCKETS else mapping
-    ex = rows.select(*keys, F.explode_outer(entries).alias("_e"))
-    j = ex.join(m, ex["_e"]["index"] == m["index"], "left")
-    return j.groupBy(*keys).agg(F.array_sort(F.collect_list(F.when(
-        F.col("dense").isNotNull(), F.struct(F.col("dense").alias("index"),
-                                             F.col("_e")["value"].alias("value"))))).alias(entries))
-
-
-def sorted_vector(entries: Column, size: int) -> Column:
-    """A sparse vector from entries sorted by index; repeated indices are summed."""
-    idx = F.transform(entries, lambda e: e["index"])
-    distinct = F.size(F.array_distinct(idx)) == F.size(idx)
-    fast = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"),
-                    idx.alias("indices"), F.transform(entries, lambda e: e["value"]).alias("values"))
-    raw = F.when(distinct, F.to_json(F.struct(fast.alias("v"))))
-    return F.coalesce(F.from_json(raw, _VECTOR_SCHEMA)["v"], sparse_vector(entries, size))
-
-
 # Present binary features are given the value sqrt(ROW_NORM / k) in a row of k
 # features, so every row has squared norm ROW_NORM (instance normalization, as
 # in the field-aware encoding, where 15 features weigh sqrt(2/15) each).  An FM
@@ -162,30 +111,39 @@ def weighted_entries(features: Column) -> Column:
     return F.transform(features, lambda f: F.struct(f["index"].alias("index"), f["value"].alias("value")))
 
 
+# Hashed features live in a space of 10^6 buckets, but a training set uses only the
+# buckets its rows hold.  Training over those alone gives the same model (a bucket that
+# no training row holds never receives a gradient), with coefficient arrays sized to the
+# data.  The list of used buckets is at most as long as the hash space, 4 MB of integers
+# whatever the data size, so that every task holds it and rows are numbered in place.
+
+def features_in_use(spark: SparkSession, folder: str) -> Broadcast:
+    """The ascending indices that the vectors of a saved model stand for."""
+    indices = spark.read.parquet(f"{folder}/features").toArrow()["index"].to_numpy()
+    return spark.sparkContext.broadcast(np.sort(indices))
+
+
+def fit_and_save(train: DataFrame, folder: str, settings: FMSettings = FMSettings()) -> None:
+    """Fit a factorization machine on ``train`` (label DOUBLE, entries) and save it below
+    ``folder`` with the list of its features, which ``score_saved`` needs."""
+    spark = train.sparkSession
+    (train.select(F.explode("entries").alias("e")).select(F.col("e")["index"].alias("index")).distinct()
+     .write.mode("overwrite").parquet(f"{folder}/features"))
+    vectors = train.select("label", numbered_vectors(F.col("entries"), features_in_use(spark, folder)).alias("features"))
+    vectors.write.mode("overwrite").parquet(f"{folder}/vectors")
+    fit(spark.read.parquet(f"{folder}/vectors"), settings).write().overwrite().save(f"{folder}/model")
+
+
+def score_saved(folder: str, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Score rows (``entries`` and the ``keep`` columns) by the model saved below ``folder``."""
+    features = features_in_use(rows.sparkSession, folder)
+    return score(FMClassificationModel.load(f"{folder}/model"),
+                 rows.select(*keep, numbered_vectors(F.col("entries"), features).alias("features")), keep)
+
+
 def fit_and_score(train: DataFrame, test: DataFrame, keep: list[str],
                   settings: FMSettings = FMSettings(), model_path: str | None = None) -> DataFrame:
-    """Fit a factorization machine on ``train`` and score ``test``.
-
-    Both need ``label`` and ``entries`` (array<struct<index, value>>) plus the
-    ``keep`` columns.  The feature space is compacted to the indices used in
-    training; both sets are remapped in one pass and their vectors written to
-    shared storage, so fitting iterates over stored vectors.  The fitted model
-    is saved (below ``model_path``, or a fresh folder) and scores come from
-    the saved model.
-    """
-    from ctrflow.session import new_output_dir
-    spark = train.sparkSession
-    folder = model_path or new_output_dir(spark, "fm")
-    mapping = feature_index(train)
-    size = max(mapping.count(), 1)
-    cols = list(dict.fromkeys(["label", *keep]))
-    both = (train.select(*cols, "entries").withColumn("_set", F.lit("fit"))
-            .unionByName(test.select(*cols, "entries").withColumn("_set", F.lit("score"))))
-    vectors = remap(both, mapping, cols + ["_set"]).select(
-        *cols, "_set", sorted_vector(F.col("entries"), size).alias("features"))
-    vectors.write.mode("overwrite").partitionBy("_set").parquet(f"{folder}/vectors")
-    stored = spark.read.parquet(f"{folder}/vectors")
-    model = fit(stored.filter(F.col("_set") == "fit"), settings)
-    model.write().overwrite().save(f"{folder}/model")
-    model = FMClassificationModel.load(f"{folder}/model")
-    return score(model, stored.filter(F.col("_set") == "score"), keep)
+    """Fit on ``train``, save the model (below ``model_path``, or a fresh folder) and score ``test`` by it."""
+    folder = model_path or new_output_dir(train.sparkSession, "fm")
+    fit_and_save(train, folder, settings)
+    return score_saved(folder, test, keep)

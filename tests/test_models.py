@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,18 +38,30 @@ def test_unseen_buckets_still_score(spark):
     assert all(0.0 < r["p"] < 1.0 for r in out)
 
 
-def test_sparse_vector_sums_repeats(spark):
-    df = spark.createDataFrame([([3, 0, 3],)], "b array<int>")
-    v = df.select(M.sparse_vector(F.transform("b", lambda x: F.struct(x.alias("index"), F.lit(1.0).alias("value"))),
-                                  10).alias("v")).first()["v"]
-    assert list(v.indices) == [0, 3] and list(v.values) == [1.0, 2.0] and v.size == 10
+def test_vectors_sum_repeats_and_leave_out_unknown_features(spark):
+    rows = [(1, [(30, 1.0), (7, 0.5), (30, 2.0)]), (2, [(8, 1.0)]), (3, None), (4, []), (5, [(7, 1.0)])]
+    df = spark.createDataFrame(rows, "seq int, entries array<struct<index:int,value:double>>")
+    used = spark.sparkContext.broadcast(np.array([7, 9, 30]))
+    got = {r["seq"]: r["v"] for r in df.select("seq", M.numbered_vectors(F.col("entries"), used).alias("v")).collect()}
+    assert {k: dict(zip(v.indices.tolist(), v.values.tolist())) for k, v in got.items()} == {
+        1: {0: 0.5, 2: 3.0}, 2: {}, 3: {}, 4: {}, 5: {0: 1.0}}
+    assert {v.size for v in got.values()} == {3}
+
+
+def test_saved_model_scores_new_and_repeated_rows(spark, tmp_path):
+    train = spark.createDataFrame([(1.0, [5, 70]), (0.0, [6, 70])] * 50, "label double, b array<int>")
+    conv = lambda d: d.withColumn("entries", M.binary_entries(F.col("b")))
+    M.fit_and_save(conv(train), str(tmp_path))
+    new = spark.createDataFrame([(1, [5, 70]), (1, [5, 70]), (2, [70, 6, 12345])], "id int, b array<int>")
+    p = [(r["id"], r["p"]) for r in M.score_saved(str(tmp_path), conv(new), ["id"]).collect()]
+    assert sorted(i for i, _ in p) == [1, 1, 2]
+    assert min(x for i, x in p if i == 1) > 0.5 > max(x for i, x in p if i == 2)
 
 
 def test_scores_follow_the_fm_formula(spark):
-    import numpy as np
     rows = [(1.0, [0, 3]), (0.0, [1, 3]), (1.0, [2]), (0.0, [0, 1, 2])] * 25
     df = spark.createDataFrame(rows, "label double, b array<int>")
-    vec = df.select("label", M.sparse_vector(M.binary_entries(F.col("b")), 4).alias("features"))
+    vec = df.select("label", M.numbered_vectors(M.binary_entries(F.col("b")), spark.sparkContext.broadcast(np.arange(4))).alias("features"))
     model = M.fit(vec, M.FMSettings(max_iter=5))
     w0, w, v = model.intercept, model.linear.toArray(), model.factors.toArray()
     for r in model.transform(vec).limit(4).collect():
