@@ -52,8 +52,3 @@ def with_publisher(df: DataFrame, app_site_id: str = APP_SITE_ID) -> DataFrame:
         "pub_domain": F.when(is_app, F.col("app_domain")).otherwise(F.col("site_domain")),
         "pub_category": F.when(is_app, F.col("app_category")).otherwise(F.col("site_category")),
     })
-
-
-def with_user(df: DataFrame) -> DataFrame:
-    """Add user and identified columns."""
-    return df.withColumns({"user": user_key(), "identified": is_identified()})

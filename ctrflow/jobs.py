@@ -311,16 +311,9 @@ def custom_recipe(spark: SparkSession, data_dir: str, recipe: str | None = None)
     frame = EN.enrich(_imp(spark, data_dir), signature=True)
     frame = frame.withColumns({alias: F.col(canon) for alias, canon in EN.COUNT_ALIASES.items()})
     frame = frame.withColumns({"user_click_history": F.col("history"), "user_click_history2": F.col("history2")})
-    # One pass over the feature frame.  Recipes share most tokens of a row, so
-    # each distinct token of the row is hashed once and looked up per recipe.
-    per_recipe = {name: EC.recipe_tokens(entries) for name, entries in recipes.items()}
-    frame = frame.select("seq", *[t.alias(f"_t_{i}") for i, t in enumerate(per_recipe.values())])
-    distinct = F.array_distinct(F.flatten(F.array(*[F.col(f"_t_{i}") for i in range(len(per_recipe))])))
-    frame = frame.withColumn("_d", distinct).withColumn("_m", F.map_from_arrays(F.col("_d"), buckets(F.col("_d"))))
-    entries = F.array(*[F.struct(F.lit(name).alias("recipe"), F.col(f"_t_{i}").alias("tokens"),
-                                 F.transform(f"_t_{i}", lambda t: F.element_at(F.col("_m"), t)).alias("buckets"))
-                        for i, name in enumerate(per_recipe)])
-    return frame.select("seq", F.inline(entries)).select("recipe", "seq", "tokens", "buckets")
+    encoded = EC.encode_recipes(frame, recipes, ["seq"])
+    return encoded.select("seq", F.inline(F.array(*[F.col(f"`{name}`") for name in recipes]))).select(
+        "recipe", "seq", "tokens", "buckets")
 
 
 # ---- scores and evaluation -------------------------------------------------------

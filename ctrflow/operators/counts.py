@@ -172,8 +172,12 @@ class CountStore:
         return True
 
 
-def attach_stored_counts(rows: DataFrame, store: DataFrame) -> DataFrame:
-    """Look up the four counts of each row in a stored count table; missing keys give 0."""
+def attach_stored_counts(rows: DataFrame, store: DataFrame, **hot) -> DataFrame:
+    """Look up the four counts of each row in a stored count table; missing keys give 0.
+
+    A key is taken as hot by its stored count, which covers the log it was kept for.
+    """
+    from ctrflow.operators.joins import lookup_join
     out = rows.withColumn("_user", user_key())
     lookups = {
         "device_id": (["device_id"], "device_id_count"),
@@ -182,11 +186,8 @@ def attach_stored_counts(rows: DataFrame, store: DataFrame) -> DataFrame:
         "user_hour": (["_user", "hour"], "user_hour_count"),
     }
     for kind, (cols, name) in lookups.items():
-        t = store.filter(F.col("kind") == kind)
-        t = t.select(F.col("key").alias(f"_k_{kind}"), F.col("hour").alias(f"_h_{kind}"), F.col("n").alias(name))
-        cond = out[cols[0]].eqNullSafe(t[f"_k_{kind}"])
-        if len(cols) > 1:
-            cond = cond & out[cols[1]].eqNullSafe(t[f"_h_{kind}"])
-        out = out.join(t, cond, "left").drop(f"_k_{kind}", f"_h_{kind}").withColumn(
+        t = store.filter(F.col("kind") == kind).select(
+            *[F.col(stored).alias(c) for stored, c in zip(["key", "hour"], cols)], F.col("n").alias(name))
+        out = lookup_join(out, t, cols, name, null_safe=True, **hot).withColumn(
             name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
     return out.drop("_user")

@@ -82,13 +82,16 @@ def distinct_users(rows: DataFrame) -> DataFrame:
                     ["user"], "n_rows")
 
 
-def filter_seen_users(rows: DataFrame, cold: bool = False) -> DataFrame:
+def filter_seen_users(rows: DataFrame, cold: bool = False, **hot) -> DataFrame:
     """All training rows, plus validation rows whose user is (or, cold, is not) in training."""
     from ctrflow.operators.joins import lookup_join
-    train_users = count_by(rows.filter(F.col("split") == TRAIN).select(user_key().alias("_user")), ["_user"], "_n")
+    # Validation rows are joined, so a user is hot by the number of those.
+    users = rows.groupBy(user_key().alias("_user")).agg(
+        F.count_if(F.col("split") == VALID).alias("_n"), F.bool_or(F.col("split") == TRAIN).alias("_trained"))
     valid = rows.filter(F.col("split") == VALID).withColumn("_user", user_key())
-    seen = lookup_join(valid, train_users, ["_user"], "_n")
-    kept_valid = seen.filter(F.col("_n").isNull() if cold else F.col("_n").isNotNull()).drop("_user", "_n")
+    trained = F.coalesce("_trained", F.lit(False))
+    kept_valid = lookup_join(valid, users, ["_user"], "_n", **hot).filter(
+        ~trained if cold else trained).drop("_user", "_n", "_trained")
     return rows.filter(F.col("split") == TRAIN).unionByName(kept_valid)
 
 
@@ -134,11 +137,6 @@ def segment_membership(rows: DataFrame, segments: dict[str, list[tuple[str, str,
     return rows.select(F.explode(members).alias("model"), *keep)
 
 
-def segment_rows(rows: DataFrame, segment: list[tuple[str, str, str]]) -> DataFrame:
-    """The rows of one segment, all columns."""
-    return rows.filter(rule_condition(segment))
-
-
 def segment_row_counts(rows: DataFrame, segments: dict[str, list[tuple[str, str, str]]]) -> DataFrame:
     """Member rows per model and split (zeros included) and whether both splits have rows."""
     counts = count_by(segment_membership(rows, segments, keep=["split"]), ["model", "split"], "n_rows")

@@ -51,8 +51,3 @@ def user_hour_stats(rows: DataFrame, max_len: int | None = None,
         "user", "hour", "identified", "n_user_hour",
         F.sum("n_user_hour").over(by_user).alias("n_user"),
         history.alias("history"))
-
-
-def attach_user_hour_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
-    """Join each row to its (user, hour) statistics."""
-    return rows.join(stats.drop("identified"), ["user", "hour"], "left")

@@ -28,13 +28,19 @@ def _cond(left: DataFrame, right: DataFrame, keys: list[str], rkeys: list[str],
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], count_col: str,
                 hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
-                null_safe: bool = False, spread_by: str = "seq") -> DataFrame:
+                null_safe: bool = False, spread_by: str = "seq", sizes: DataFrame | None = None) -> DataFrame:
     """``rows`` LEFT JOIN ``table`` on ``keys``; ``table`` has one row per key and
     ``count_col`` is the number of ``rows`` holding the key.  Rows of hot keys spread by
-    the column ``spread_by``, or by all columns where it is missing."""
+    the column ``spread_by``, or by all columns where it is missing.
+
+    Where ``table`` holds no hot key at all, ``sizes`` (the keys and ``count_col``) tells
+    which rows to spread; their values are NULL."""
     values = [c for c in table.columns if c not in keys]
+    if sizes is not None:
+        sizes = sizes.select(*keys, count_col, *[F.lit(None).cast(table.schema[v].dataType).alias(v)
+                                                 for v in values if v != count_col])
     hk = [f"_hk{i}" for i in range(len(keys))]
-    hot = (table.filter(F.col(count_col) >= hot_rows).orderBy(F.col(count_col).desc()).limit(max_hot_keys)
+    hot = ((table if sizes is None else sizes).filter(F.col(count_col) >= hot_rows).orderBy(F.col(count_col).desc()).limit(max_hot_keys)
            .select(*[F.col(k).alias(h) for k, h in zip(keys, hk)],
                    *[F.col(v).alias(f"_hv_{v}") for v in values], F.lit(True).alias("_hot")))
     first = rows.join(F.broadcast(hot), _cond(rows, hot, keys, hk, null_safe), "left").drop(*hk)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ctrflow.functions import tokens as TK
-from ctrflow.functions.hashing import buckets
+from ctrflow.functions.hashing import bucket
 from ctrflow.functions.identity import is_identified
 from ctrflow.schema import NUM_BUCKETS, STANDARD_FIELDS
 
@@ -66,10 +66,6 @@ def recipes_from_table(recipe_features: DataFrame) -> dict[str, list[RecipeEntry
     return {k: recipe_from_rows(v) for k, v in sorted(by_recipe.items())}
 
 
-def _history_columns(count_column: str | None) -> tuple[str, str]:
-    return "user_click_history", "user_click_history2"
-
-
 def entry_token(e: RecipeEntry) -> Column:
     """The token Column of one recipe entry over an enriched table."""
     name = e.token_name
@@ -100,15 +96,29 @@ def entry_token(e: RecipeEntry) -> Column:
     raise ValueError(f"unknown encoder {e.encoder!r}")
 
 
-def recipe_tokens(recipe: list[RecipeEntry]) -> Column:
-    return F.array(*[entry_token(e) for e in recipe])
+def encode_recipes(enriched: DataFrame, recipes: dict[str, list[RecipeEntry]], keep: list[str],
+                   num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """The ``keep`` columns and, per recipe, a struct of its name, tokens and buckets.
+
+    Recipes share most entries.  Each distinct entry becomes one token column and one
+    bucket column, hashed once per row, from which the recipes' arrays are put together.
+    """
+    entries = list(dict.fromkeys(e for recipe in recipes.values() for e in recipe))
+    tokens = {e: f"_token{i}" for i, e in enumerate(entries)}
+    hashed = {e: f"_bucket{i}" for i, e in enumerate(entries)}
+    rows = enriched.select(*keep, *[entry_token(e).alias(t) for e, t in tokens.items()])
+    rows = rows.select("*", *[bucket(F.col(tokens[e]), num_buckets).alias(b) for e, b in hashed.items()])
+    return rows.select(*keep, *[
+        F.struct(F.lit(name).alias("recipe"), F.array(*[tokens[e] for e in recipe]).alias("tokens"),
+                 F.array(*[hashed[e] for e in recipe]).alias("buckets")).alias(name)
+        for name, recipe in recipes.items()])
 
 
 def encode(enriched: DataFrame, recipe: list[RecipeEntry], num_buckets: int = NUM_BUCKETS,
            keep: list[str] = ("seq", "id", "click", "split", "channel")) -> DataFrame:
     """Tokens and their buckets for every row of an enriched table."""
-    return (enriched.select(*keep, recipe_tokens(recipe).alias("tokens"))
-            .withColumn("features", buckets(F.col("tokens"), num_buckets)))
+    encoded = encode_recipes(enriched, {"_encoded": recipe}, list(keep), num_buckets)
+    return encoded.select(*keep, "_encoded.tokens", F.col("_encoded.buckets").alias("features"))
 
 
 def field_aware(features: Column, weight: float = FIELD_AWARE_WEIGHT) -> Column:

@@ -131,7 +131,7 @@ def bag_table(impressions: DataFrame, out_dir: str) -> DataFrame:
     return persist_table(bags, f"{out_dir}/bags", ["channel"])
 
 
-def bagged_rows(enriched_base: DataFrame, bags: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+def bagged_rows(enriched_base: DataFrame, bags: DataFrame, sizes: DataFrame) -> DataFrame:
     """Field-aware rows of the enriched base table with their group bags appended."""
     keep = ["seq", "id", "click", "split", "channel", "device_id", "device_ip", "device_model"]
     enc = EC.encode(enriched_base, EC.BASE_RECIPE, keep=keep)

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from ctrflow.functions.identity import user_key
-from ctrflow.operators.counts import count_by
+from pyspark.sql import functions as F
+
+from ctrflow.functions.identity import group_key, user_key
+from ctrflow.operators import bags as BG
+from ctrflow.operators.counts import attach_stored_counts, count_by, count_table
+from ctrflow.operators.filters import filter_seen_users
 from ctrflow.operators.joins import lookup_join
+from ctrflow.plans import encode as EC
+from ctrflow.plans import enrich as EN
+from ctrflow.sources.tables import read_impressions
 from hand_log import hand_log
 
 
@@ -26,19 +33,27 @@ def test_null_keys_join_null_safely(spark):
         assert got == [(1, 2), (2, 1), (3, 2), (4, 1)]
 
 
-def test_bags_attach_the_same_with_and_without_size_split(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from ctrflow.operators import bags as BG
-    from ctrflow.plans import encode as EC
-    from ctrflow.plans import enrich as EN
-    from ctrflow.sources.tables import read_impressions
-    imp = read_impressions(spark, sf001)
+def test_bags_attach_the_same_when_groups_are_hot(spark, sf0001):
+    imp = read_impressions(spark, sf0001)
     bags = BG.bag_features(BG.bag_weights(BG.bag_term_counts(imp)))
     enc = EC.encode(EN.enrich_base(imp), EC.BASE_RECIPE,
                     keep=["seq", "channel", "device_id", "device_ip", "device_model"])
-    enc = enc.withColumn("features", EC.field_aware(F.col("features")))
-    a = {r["seq"]: r["features"] for r in BG.attach_bags(enc, bags).collect()}
-    b = {r["seq"]: r["features"] for r in BG.attach_bags(enc, bags, BG.group_sizes(imp)).collect()}
-    assert a == b and len(a) == enc.count()
-    assert sum(len(v) > 15 for v in a.values()) > 0
+    enc = enc.withColumn("features", EC.field_aware(F.col("features"))).cache()
+    bag_of = {(r["channel"], r["group_key"]): r["features"] for r in bags.collect()}
+    want = {r["seq"]: r["features"] + bag_of.get((r["channel"], r["group_key"]), [])
+            for r in enc.withColumn("group_key", group_key()).collect()}
+    assert any(len(v) > 15 for v in want.values())
+    for hot_rows in (BG.MAX_SZ_GROUP, 1_000_000):
+        got = BG.attach_bags(enc, bags, BG.group_sizes(imp), hot_rows=hot_rows).collect()
+        assert len(got) == len(want) and {r["seq"]: r["features"] for r in got} == want
+
+
+def test_seen_users_and_stored_counts_are_the_same_when_users_are_hot(spark):
+    rows = hand_log(spark)
+    for cold in (False, True):
+        plain, hot = (sorted(r["seq"] for r in filter_seen_users(rows, cold, hot_rows=n).collect()) for n in (10**6, 1))
+        assert plain == hot
+    counts = count_table(rows)
+    plain, hot = (sorted(attach_stored_counts(rows, counts, hot_rows=n).select(
+        "seq", "device_id_count", "device_ip_count", "user_count", "user_hour_count").collect()) for n in (10**6, 1))
+    assert plain == hot and all(min(r[1:]) > 0 for r in hot)
