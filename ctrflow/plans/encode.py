@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ctrflow.functions import tokens as TK
-from ctrflow.functions.hashing import bucket
+from ctrflow.functions.hashing import bucket, buckets
 from ctrflow.functions.identity import is_identified
 from ctrflow.schema import NUM_BUCKETS, STANDARD_FIELDS
 
@@ -117,8 +117,8 @@ def encode_recipes(enriched: DataFrame, recipes: dict[str, list[RecipeEntry]], k
 def encode(enriched: DataFrame, recipe: list[RecipeEntry], num_buckets: int = NUM_BUCKETS,
            keep: list[str] = ("seq", "id", "click", "split", "channel")) -> DataFrame:
     """Tokens and their buckets for every row of an enriched table."""
-    encoded = encode_recipes(enriched, {"_encoded": recipe}, list(keep), num_buckets)
-    return encoded.select(*keep, "_encoded.tokens", F.col("_encoded.buckets").alias("features"))
+    return (enriched.select(*keep, F.array(*[entry_token(e) for e in recipe]).alias("tokens"))
+            .withColumn("features", buckets(F.col("tokens"), num_buckets)))
 
 
 def field_aware(features: Column, weight: float = FIELD_AWARE_WEIGHT) -> Column:

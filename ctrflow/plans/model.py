@@ -131,7 +131,10 @@ def fit_and_save(train: DataFrame, folder: str, settings: FMSettings = FMSetting
      .write.mode("overwrite").parquet(f"{folder}/features"))
     vectors = train.select("label", numbered_vectors(F.col("entries"), features_in_use(spark, folder)).alias("features"))
     vectors.write.mode("overwrite").parquet(f"{folder}/vectors")
-    fit(spark.read.parquet(f"{folder}/vectors"), settings).write().overwrite().save(f"{folder}/model")
+    # Every gradient step reads all vectors: those of a few small files are spread over all cores first.
+    stored, cores = spark.read.parquet(f"{folder}/vectors"), spark.sparkContext.defaultParallelism
+    stored = stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+    fit(stored, settings).write().overwrite().save(f"{folder}/model")
 
 
 def score_saved(folder: str, rows: DataFrame, keep: list[str]) -> DataFrame:
