@@ -2,7 +2,7 @@
 
 A tokenizer file (``.json``) describes a byte-pair encoding whose splitting rule
 never lets a token cross a single space between two visible characters.  Texts
-are cut there, and each distinct piece is encoded once per Python worker.  Other
+are cut there, and each distinct piece is encoded once per task.  Other
 tokenizers, and texts with unusual white space, go through the library whole.
 """
 
@@ -15,7 +15,7 @@ from struct import pack
 
 import numpy as np
 
-#: Pieces remembered per worker; beyond it the memory starts afresh, which changes no result.
+#: Pieces remembered per task; beyond it the memory starts afresh, which changes no result.
 MAX_PIECES = 1_000_000
 
 #: Splitting rules under which a space starts a new token and letters part from punctuation.
@@ -106,6 +106,12 @@ class TextEncoder:
         pieces = SPACE_BETWEEN.split(text) if ODD_SPACE.search(text) else text.split(" ")
         return self._first[pieces[0]] + b"".join(map(self._rest.__getitem__, pieces[1:]))
 
+    def forget(self) -> None:
+        """Give back the memory of pieces, as a task should at its end: other stages share the worker."""
+        if self._first is not None:
+            self._first.clear()
+            self._rest.clear()
+
     def ids(self, text: str) -> np.ndarray:
         return np.frombuffer(self.packed(text), "<u4")
 

@@ -29,7 +29,7 @@ FEWEST_TEXTS = 3
 PREFIX_BYTES = (4, 5, 6, 7)
 THRESHOLD = 0.3
 ANNOTATION_ACCURACY = 0.97
-MAX_WORDS = 1_000_000
+MAX_WORDS = 250_000
 
 #: ASCII letters and all bytes of other characters belong to words.
 LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
