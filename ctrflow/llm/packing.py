@@ -75,7 +75,6 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
             columns = [batch["id"].take(pa.array(rows, pa.int64())), *(pa.array(c, pa.int64()) for c in (
                 starts, sizes, checks, totals)), pa.array(packed, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
-        encoder.forget()
 
     schema = T.StructType([T.StructField(id_column, docs.schema[id_column].dataType)]
                           + [T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32", "doc_tokens")]

@@ -46,7 +46,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
             yield pa.RecordBatch.from_arrays(
                 [pa.array([version] * len(counts), pa.string()), batch["content"], pa.array(counts, pa.int64())],
                 ["tokenizer", "content", "tokens"])
-        encoder.forget()
 
     (new.groupBy("content").agg(F.first("whole").alias("whole"))
         .mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache))

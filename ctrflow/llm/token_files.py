@@ -47,7 +47,6 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int | None, id_col
                 packed.append(ids.astype("<u4" if wide else "<u2").tobytes())
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
                                              [id_column, "n_tokens", "ids"])
-        encoder.forget()
 
     schema = T.StructType([T.StructField(id_column, id_field.dataType), T.StructField("n_tokens", T.LongType()),
                            T.StructField("ids", T.BinaryType())])
