@@ -23,7 +23,7 @@ from ctrflow.llm.storage import stored
 from ctrflow.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Proposed spans used for training at most, chosen by a hash.
+#: Examples used for training, about, if there are more.
 SAMPLE_SPANS = 20_000
 #: Share of rejected sample spans that may pass the threshold.
 FALSE_ALARMS = 0.001
@@ -133,29 +133,50 @@ def _tree(node) -> tuple:
     return node.split().featureIndex(), node.split().threshold(), _tree(node.leftChild()), _tree(node.rightChild())
 
 
-def train_span_judge(docs: DataFrame, text: str = "text") -> SpanJudge | None:
-    """Fit on at most ``SAMPLE_SPANS`` proposed spans; None where examples of either sort are missing."""
+def examples_of(text: str) -> list[tuple[int, int, float, list[float]]]:
+    """(start, number, label, features) of the proposed spans, without those that have the exact form of another kind."""
+    exact = set(exact_spans(text))
+    places = {s[1:] for s in exact}
+    return [(span[1], KINDS.index(span[0]), float(span in exact), features_of(text, span))
+            for span in proposed_spans(text) if span in exact or span[1:] not in places]
+
+
+EXAMPLES = "document bigint, start bigint, number bigint, label double, features array<double>"
+
+
+def train_span_judge(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> SpanJudge | None:
+    """Fit on a fair sample of about ``SAMPLE_SPANS`` examples, all of which set the threshold; None without both labels."""
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for t in batch["text"]:
-                document = t.as_py() or ""
-                exact = set(exact_spans(document))
-                kinds = {(s, e) for _, s, e in exact}
-                rows += [{"label": float(span in exact), "features": features_of(document, span)}
-                         for span in proposed_spans(document) if span in exact or span[1:] not in kinds]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("label", pa.float64()), ("features", pa.list_(pa.float64()))]))
-
-    sample = stored(docs.select(F.col(text).alias("text")).mapInArrow(examples, "label double, features array<double>")
-                    .orderBy(F.xxhash64("features", "label")).limit(SAMPLE_SPANS), "span-examples")
+            rows = [(document, *e) for document, t in zip(batch["document"].to_pylist(), batch["text"])
+                    for e in examples_of(t.as_py() or "")]
+            columns = [list(c) for c in zip(*rows)] or [[]] * 5
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.float64(), pa.list_(pa.float64())])],
+                [c.split()[0] for c in EXAMPLES.split(", ")])
+
+    texts = docs.select(F.xxhash64(id_column, text).alias("document"), F.col(text).alias("text"))
+    found = stored(texts.mapInArrow(examples, EXAMPLES), "span-examples")
+    share = min(1.0, SAMPLE_SPANS / max(1, found.count()))
+    place = F.pmod(F.xxhash64("document", "start", "number"), F.lit(1_000_000))
+    sample = stored(found.filter(place < share * 1_000_000), "span-sample")
     if sample.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(sample.select("label", array_to_vector("features").alias("features")))
-    trees = [(w, _tree(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees)]
-    rows = sample.toArrow()
-    scores = SpanJudge(trees, 1).scores(np.array(rows["features"].to_pylist()))
-    rejected = scores[rows["label"].to_numpy() == 0]
-    return SpanJudge(trees, max(0.5, float(np.quantile(rejected, 1 - FALSE_ALARMS, method="higher"))))
+    judge = SpanJudge([(w, _tree(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees)], 1)
+
+    @F.arrow_udf("double")
+    def score(features: pa.Array) -> pa.Array:
+        return pa.array(np.ceil(judge.scores(np.array(features.to_pylist())) * 10_000) / 10_000)
+
+    counts = found.filter("label = 0").groupBy(score("features").alias("score")).count().collect()
+    allowed = FALSE_ALARMS * sum(r["count"] for r in counts)
+    threshold = 1.0
+    for row in sorted(counts, key=lambda r: -r["score"]):
+        threshold, allowed = row["score"], allowed - row["count"]
+        if allowed < 0:
+            break
+    return SpanJudge(judge.trees, max(0.5, threshold))
 
 
 def all_spans(text: str, judge: SpanJudge | None) -> tuple[list[Span], list[Span]]:

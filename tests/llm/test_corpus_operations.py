@@ -121,6 +121,14 @@ def test_exact_personal_data():
         "a.b@mail.example.org", "10.1.2.3", "4111 1111 1111 1111", "+1 (555) 010-9999"]
 
 
+def test_a_common_number_format_leaves_room_for_others(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "SAMPLE_SPANS", 100)
+    # Invented card numbers; the last digit of the second is wrong.
+    texts = ["paid by 4111 1111 1111 1111 today", "paid by 4111 1111 1111 1112 today"]
+    docs = spark.createDataFrame([(i, texts[i % 2]) for i in range(1000)], "doc_id bigint, text string")
+    assert personal_data.train_span_judge(docs) is not None
+
+
 def test_main_text_without_an_article_element(spark):
     page = "<body><nav>menu</nav><div id=c><p>Text {0} &amp; <b>m</b>ore<p>{0} end</div><div class='comments'>no</div></body>"
     pages = spark.createDataFrame([(i, f"https://a.example/{i}", page.format(i)) for i in range(6)] + [(6, None, None)],
