@@ -2,9 +2,11 @@
 
 Spans of exact form are always reported.  Beyond them, generous generators propose
 further spans: numbers with unusual separators, spelled-out addresses.  Boosted
-trees, fitted on a bounded sample in which the exact spans are the examples, judge
-them by format and context.  A proposal is added if its score exceeds the threshold
-at which hardly any rejected number of the sample would pass.
+trees judge them by format and context.  They learn from the exact spans, from these
+rewritten in wider forms, and from what is certainly something else: numbers that
+fail their check, and dates, amounts and plain numbers put in a phone number's place.
+A proposal is added if its score exceeds the threshold at which hardly any of the
+latter would pass.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from ctrflow.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Examples used for training, about, if there are more.
 SAMPLE_SPANS = 20_000
-#: Share of rejected sample spans that may pass the threshold.
+#: Share of the counterexamples that may pass the threshold.
 FALSE_ALARMS = 0.001
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -36,12 +38,16 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: Generators of further spans, per kind.
-SPELLED_EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[(\[] ?at ?[)\]] ?[A-Za-z0-9-]{1,63}(?:(?:\.| ?[(\[] ?dot ?[)\]] ?)[A-Za-z0-9-]{1,63})+")
+SPELLED_AT = re.compile(r"[(\[] ?at ?[)\]]", re.I)
+SPELLED_EMAIL = re.compile(r"[a-z0-9._%+-]{1,64} ?[(\[] ?at ?[)\]] ?(?:[a-z0-9-]{1,63}(?:\.| ?[(\[] ?dot ?[)\]] ?))+[a-z][a-z0-9-]{1,62}", re.I)
 NUMBER = re.compile(r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ()./-]{0,3}[0-9]){6,24}(?![0-9A-Za-z])")
 #: Words shortly before a number that tell what it is.
 HINTS = {"email": ("mail", "contact", "write"), "ip": ("ip", "host", "server", "address"),
          "card": ("card", "visa", "credit", "iban", "account"), "phone": ("tel", "phone", "call", "mobile", "fax")}
 CONTEXT = 24
+YEAR = re.compile(r"(?:19|20)[0-9]{2}")
+#: Invented spans that give every kind examples, whatever the documents hold.
+KNOWN = "jane.doe@mail.example.com and 192.0.2.146 and 4111 1111 1111 1111 and +1 (555) 010-9999 and +44 20 7946 0958 end"
 
 Span = tuple[str, int, int]
 
@@ -69,12 +75,15 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _is_address(text: str) -> bool:
+    return all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in re.findall("[0-9]+", text))
+
+
 def exact_spans(text: str) -> list[Span]:
     """(kind, start, end) of all spans of exact form, by kind and start."""
     found = [("email", *span) for span in _emails(text)] if "@" in text else []
     if "." in text:
-        found += [("ip", *m.span()) for m in IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in IP.finditer(text) if _is_address(m[0])]
     found += [("card", *m.span()) for m in CARD.finditer(text)
               if len(m[0]) >= 13 and 13 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
     if "+" in text:
@@ -84,7 +93,7 @@ def exact_spans(text: str) -> list[Span]:
 
 def proposed_spans(text: str) -> list[Span]:
     """Overlapping spans that might be personal data; a number is proposed once for each kind it may be."""
-    spans = [("email", *m.span()) for m in SPELLED_EMAIL.finditer(text)] if "at" in text else []
+    spans = [("email", *m.span()) for m in SPELLED_EMAIL.finditer(text)] if SPELLED_AT.search(text) else []
     for m in NUMBER.finditer(text):
         n = len(_digits(m[0]))
         spans += [("ip", *m.span())] * (m[0].count(".") == 3)
@@ -93,13 +102,19 @@ def proposed_spans(text: str) -> list[Span]:
     return spans
 
 
+def passes_check(kind: str, text: str) -> bool:
+    """Whether checksum and ranges allow ``text`` to be of the kind; e-mail and phone have none."""
+    return _luhn(_digits(text)) if kind == "card" else kind != "ip" or _is_address(text)
+
+
 def features_of(text: str, span: Span) -> list[float]:
-    """Format and context of a span; checks that decide the exact form are left out."""
+    """Format, check and context of a span."""
     kind, start, end = span
     inside, before = text[start:end], text[max(0, start - CONTEXT): start].lower()
     groups = re.findall(r"[0-9]+", inside)
     return [float(x) for x in (
-        KINDS.index(kind), end - start, sum(map(len, groups)), len(groups), max(map(len, groups), default=0),
+        KINDS.index(kind), passes_check(kind, inside), sum(bool(YEAR.fullmatch(g)) for g in groups),
+        len(groups[0]) if groups else 0, len(groups[-1]) if groups else 0, end - start, sum(map(len, groups)), len(groups), max(map(len, groups), default=0),
         min(map(len, groups), default=0), inside.startswith("+"), inside.count("("), inside.count("-"), inside.count(" "),
         inside.count("."), inside.count("/"), inside[0] == "0", any(h in before for h in HINTS[kind]),
         before[-1:].isspace() or not before, text[end: end + 1].isspace() or end == len(text), before[-2:-1] in ":=#")]
@@ -133,19 +148,60 @@ def _tree(node) -> tuple:
     return node.split().featureIndex(), node.split().threshold(), _tree(node.leftChild()), _tree(node.rightChild())
 
 
+def rewritten(kind: str, exact: str) -> list[tuple[str, str, bool]]:
+    """(word before, text, whether it is personal data) of what may stand in place of an exact span."""
+    digits, groups = _digits(exact), re.findall("[0-9]+", exact)
+    if kind == "email":
+        name, domain = exact.split("@")
+        return [("", f"{name}{at}{domain.replace('.', dot)}", True)
+                for at, dot in ((" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", "."), ("(at)", "."))]
+    if kind == "ip":
+        return [("", dot.join(g), real) for dot in (" . ", "(.)") for g, real in ((groups, True), ([*groups[:3], "256"], False))]
+    if kind == "card":
+        wrong = digits[:-1] + str((int(digits[-1]) + 1) % 10)
+        others = [f"0.{digits}", f"{digits[0]}.{digits[1:]}", f"{digits[:2]}.{digits[2:8]} {digits[8:10]}.{digits[10:]}",
+                  f"{int(digits):,}".replace(",", ".")]
+        return [("", mark.join(re.findall("[0-9]{1,4}", d)), d is digits)
+                for mark in (".", "/", " - ", "  ") for d in (digits, wrong)] + [("", o, False) for o in others]
+    if len(groups) < 3:
+        groups = [digits[:-7], digits[-7:-4], digits[-4:]]
+    local = groups[1:] if sum(map(len, groups[1:])) >= 9 else groups
+    forms = [exact[1:], "00" + exact[1:], f"({local[0]}) {'-'.join(local[1:])}", f"0{' '.join(local)}"]
+    forms += [mark.join(g) for mark in " -./" for g in (groups, local)]
+    year, month, day, hour = 1950 + int(digits[-2:]), 1 + int(digits[-3]), 10 + int(digits[-4]), 10 + int(digits[-5])
+    others = [digits, digits[-10:], *(f"{int(digits):,}".replace(",", mark) for mark in " ."), f"{year}-{year + 1} {year + 2}",
+              f"{year} {year + 1} {year + 2}", f"{year}/{year + 1}/{year + 2}", f"0.{digits}", f"{digits[-1]}.{digits}",
+              f"{digits[-2:]}.{digits[-6:-2]} {digits[-4:-2]}.{digits[-7:-3]}", " ".join(re.findall("..", digits[-8:] + digits[-4:])),
+              f"978-{digits[-1]}-{digits[-3:-1]}-{digits[-9:-3]}-{digits[0]}"]
+    for mark in "-./":
+        others += [f"{year}{mark}{month:02}{mark}{day} {hour}", f"{day}{mark}{month:02}{mark}{year} {hour}",
+                   f"{day}{mark}{month:02}{mark}{year} - {day + 1}{mark}{month:02}"]
+    return ([("", f, True) for f in forms] + [("phone ", f, True) for f in (digits, digits[-10:])]
+            + [("", o, False) for o in others if 9 <= len(_digits(o)) <= 15])
+
+
 def examples_of(text: str) -> list[tuple[int, int, float, list[float]]]:
-    """(start, number, label, features) of the proposed spans, without those that have the exact form of another kind."""
-    exact = set(exact_spans(text))
+    """(start, number, label, features) of all that is certainly personal data or certainly not."""
+    exact, found = exact_spans(text), []
     places = {s[1:] for s in exact}
-    return [(span[1], KINDS.index(span[0]), float(span in exact), features_of(text, span))
-            for span in proposed_spans(text) if span in exact or span[1:] not in places]
+    for span in dict.fromkeys(exact + proposed_spans(text)):
+        if span in exact or span[1:] in places or not passes_check(span[0], text[span[1]: span[2]]):
+            found.append((span[1], KINDS.index(span[0]), float(span in exact), features_of(text, span)))
+    for kind, start, end in exact:
+        before, after = text[max(0, start - CONTEXT): start], text[end: end + 1]
+        told = any(h in before.lower() for h in HINTS[kind])
+        for number, (word, form, real) in enumerate(rewritten(kind, text[start:end]), len(KINDS)):
+            if real or not told:
+                place = len(before + word)
+                found.append((start, number, float(real), features_of(before + word + form + after, (kind, place, place + len(form)))))
+    return found
 
 
 EXAMPLES = "document bigint, start bigint, number bigint, label double, features array<double>"
 
 
-def train_span_judge(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> SpanJudge | None:
-    """Fit on a fair sample of about ``SAMPLE_SPANS`` examples, all of which set the threshold; None without both labels."""
+def train_span_judge(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> SpanJudge:
+    """Fit on a fair sample of about ``SAMPLE_SPANS`` examples; all of them set the threshold."""
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(document, *e) for document, t in zip(batch["document"].to_pylist(), batch["text"])
@@ -159,17 +215,16 @@ def train_span_judge(docs: DataFrame, text: str = "text", id_column: str = "doc_
     found = stored(texts.mapInArrow(examples, EXAMPLES), "span-examples")
     share = min(1.0, SAMPLE_SPANS / max(1, found.count()))
     place = F.pmod(F.xxhash64("document", "start", "number"), F.lit(1_000_000))
-    sample = stored(found.filter(place < share * 1_000_000), "span-sample")
-    if sample.select("label").distinct().count() < 2:
-        return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(sample.select("label", array_to_vector("features").alias("features")))
+    known = docs.sparkSession.createDataFrame([(0, *e) for e in examples_of(KNOWN)], EXAMPLES)
+    sample = stored(found.filter(place < share * 1_000_000).unionByName(known), "span-sample")
+    model = GBTClassifier(maxIter=20, maxDepth=5, seed=7).fit(sample.select("label", array_to_vector("features").alias("features")))
     judge = SpanJudge([(w, _tree(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees)], 1)
 
     @F.arrow_udf("double")
     def score(features: pa.Array) -> pa.Array:
         return pa.array(np.ceil(judge.scores(np.array(features.to_pylist())) * 10_000) / 10_000)
 
-    counts = found.filter("label = 0").groupBy(score("features").alias("score")).count().collect()
+    counts = found.unionByName(known).filter("label = 0").groupBy(score("features").alias("score")).count().collect()
     allowed = FALSE_ALARMS * sum(r["count"] for r in counts)
     threshold = 1.0
     for row in sorted(counts, key=lambda r: -r["score"]):

@@ -129,6 +129,18 @@ def test_a_common_number_format_leaves_room_for_others(spark, monkeypatch):
     assert personal_data.train_span_judge(docs) is not None
 
 
+def test_wider_forms_of_personal_data(spark):
+    # Invented addresses and numbers.
+    wide = ["jane (at) example (dot) com", "jo.b[AT]mail.example[dot]org", "(555) 010-9999", "1-826-555-4081", "826.555.4081",
+            "4111.1111.1111.1111", "4111/1111/1111/1111", "10 . 20 . 30 . 40"]
+    other = ["4111.1111.1111.1112", "2024-01-15 10:30", "5550109999", "1.234.567.890", "2019-2020 2021", "3 (at) 2.50", "3.141592653589"]
+    docs = spark.createDataFrame([(1, "mail a.b@example.org or call +1 (555) 010-1234")], "doc_id bigint, text string")
+    judge = personal_data.train_span_judge(docs)
+    found = lambda part: [text[s:e] for text in [f"see {part} for more"] for _, s, e in personal_data.all_spans(text, judge)[1]]
+    assert [found(w) for w in wide] == [[w] for w in wide]
+    assert [found(o) for o in other] == [[] for _ in other]
+
+
 def test_main_text_without_an_article_element(spark):
     page = "<body><nav>menu</nav><div id=c><p>Text {0} &amp; <b>m</b>ore<p>{0} end</div><div class='comments'>no</div></body>"
     pages = spark.createDataFrame([(i, f"https://a.example/{i}", page.format(i)) for i in range(6)] + [(6, None, None)],
