@@ -7,9 +7,9 @@ place of text becomes a slot.  Elements are aligned by their path of tags and
 classes, so a wrapper is a list of slots; partial wrappers of different tasks merge
 by grouping, and a host with very many pages is no single task's work.
 
-Slots of menus, adverts and the like are told by their elements' names.  Where pages
-mark no article, the part with most unlinked text is taken, without slots whose text
-never changes.  Every page is then read through its host's wrapper.
+Slots of menus, adverts and the like are told by their elements' names.  Where a page
+marks no article, its part with most unlinked text is taken; slots whose text never
+changes on the host do not count in that choice.
 """
 
 from __future__ import annotations
@@ -118,10 +118,11 @@ def template_of(paths: set[str]) -> str:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, template, kept, wrapper) from rows (host, html).
+    """(host, template, constant, wrapper) from rows (host, html).
 
     ``wrapper`` lists the slots with '?' for optional, '+' for repeated and '*' for
-    both; ``kept`` has the paths of those that hold the main text.
+    both; ``constant`` has the paths of those whose text never changes, on pages that
+    mark no article.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps: dict = {}
@@ -150,20 +151,29 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         F.sum("pages").alias("pages"), F.max("times").alias("times"), F.sum("chars").alias("chars"),
         F.sum("linked").alias("linked"), F.min("first").alias("first"), F.max("last").alias("last")), "page-slots")
     total = slots.filter("path = ''").select("host", "template", F.col("pages").alias("total"))
-    texts = slots.filter("path <> ''").withColumns({
-        "good": ~F.contains("path", F.lit("/-")), "parent": F.regexp_extract("path", r"^(.*)/", 1),
-        "constant": (F.col("first") == F.col("last")) & (F.col("pages") >= CONSTANT_PAGES)})
-    best = (texts.filter("good and not constant and template = ''").groupBy("host", "template", "parent")
-            .agg(F.sum(F.col("chars") - F.col("linked")).alias("text"))
-            .groupBy("host", "template").agg(F.max_by("parent", F.struct("text", "parent")).alias("best")))
-    marked = F.contains("path", F.concat(F.lit("/"), F.col("template")))
-    kept = F.col("good") & F.when(F.col("template") != "", marked).otherwise(
-        F.coalesce(F.startswith("path", F.col("best")), F.lit(True)) & ~F.col("constant"))
+    constant = ((F.col("template") == "") & (F.col("first") == F.col("last")) & (F.col("pages") >= CONSTANT_PAGES))
     optional, repeated = F.col("pages") < F.col("total"), F.col("times") > 1
     sign = F.when(optional & repeated, "*").when(optional, "?").when(repeated, "+").otherwise("")
-    return (texts.join(total, ["host", "template"]).join(best, ["host", "template"], "left")
-            .groupBy("host", "template").agg(F.sort_array(F.collect_list(F.when(kept, F.col("path")))).alias("kept"),
-                                             F.sort_array(F.collect_list(F.concat("path", sign))).alias("wrapper")))
+    return (slots.filter("path <> ''").join(total, ["host", "template"]).groupBy("host", "template").agg(
+        F.sort_array(F.collect_list(F.when(constant, F.col("path")))).alias("constant"),
+        F.sort_array(F.collect_list(F.concat("path", sign))).alias("wrapper")))
+
+
+def main_slots(parts: list[tuple[str, str, bool]], constant: set[str]) -> set[str]:
+    """The paths of a page's main text: its article or main element, or else the part with most unlinked text."""
+    sizes: dict[str, int] = {}
+    for path, text, linked in parts:
+        if path and (size := len(text.strip())):
+            sizes[path] = sizes.get(path, 0) + size * (not linked)
+    good = {p for p in sizes if "/-" not in p}
+    if template := template_of(good):
+        return {p for p in good if f"/{template}" in p}
+    totals: dict[str, int] = {}
+    for path in good - constant or good:
+        parent = path.rpartition("/")[0]
+        totals[parent] = totals.get(parent, 0) + sizes[path]
+    best = max(totals, key=lambda p: (totals[p], p), default="")
+    return {p for p in good if p.startswith(best)}
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -174,23 +184,22 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     """
     pages = pages.withColumn("_host", host_of(F.col(url)))
     wrappers = infer_wrappers(pages.select(F.col("_host").alias("host"), F.col(html).alias("html")))
-    by_host = wrappers.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("template", "kept"))).alias("_kept"))
+    by_host = wrappers.filter("template = '' and size(constant) > 0").select("host", F.col("constant").alias("_constant"))
 
     @F.arrow_udf("string")
     def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         steps: dict = {}
         for documents, wrapper in batches:
             out = []
-            for document, kept in zip(documents, wrapper):
+            for document, constant in zip(documents, wrapper):
                 parts = list(texts_of(document.as_py() or "", steps))
-                template = template_of({p for p, text, _ in parts if p and not text.isspace()})
-                slots = set(dict(kept.as_py() or []).get(template, ()))
+                slots = main_slots(parts, set(constant.as_py() or ()))
                 text = "".join(text if not path else unescape(text) for path, text, _ in parts if not path or path in slots)
                 out.append(" ".join(text.split()))
             yield pa.array(out, pa.string())
 
     return (pages.join(by_host, pages["_host"] == by_host["host"], "left").drop(by_host["host"])
-            .withColumn("main_text", read(F.col(html), F.col("_kept"))).drop("_host", "_kept"))
+            .withColumn("main_text", read(F.col(html), F.col("_constant"))).drop("_host", "_constant"))
 
 
 def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:

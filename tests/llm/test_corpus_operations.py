@@ -149,6 +149,15 @@ def test_main_text_without_an_article_element(spark):
     assert got == {i: f"Text {i} & more {i} end" for i in range(6)} | {6: ""}
 
 
+def test_main_text_of_several_layouts(spark):
+    post, shop = "<body><div class=post><p>Long story number {0}</div>", "<body><table class=item><tr><td>Thing {0}</table>"
+    rows = [(i, url, page.format(i)) for i, (url, page) in enumerate(
+        [(url, page) for url in ("https://a.example/x", None, "/x") for page in (post, shop)] * 3)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.main_text for r in page_text.extract_main_text(pages).collect()}
+    assert got == {i: (f"Thing {i}" if i % 2 else f"Long story number {i}") for i in range(18)}
+
+
 def test_search_finds_the_text_itself_first(docs):
     got = search.search(search.build_index(docs), docs.filter("doc_id in (1, 4, 7)"), 3).collect()
     assert {(r.query_id, r.doc_id) for r in got if r["rank"] == 1} == {(1, 1), (7, 7)}
