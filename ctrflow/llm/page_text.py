@@ -33,6 +33,7 @@ TOKEN = re.compile(
     r"|<[!?][^>]*+>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[a-z]+")
+DIGITS = re.compile(r"[0-9]+")
 CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i img ins kbd label mark q s samp small span strike "
@@ -51,11 +52,11 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor
 HEADER = frozenset(("header", "masthead", "banner"))
 ARTICLE, MAIN = "article", "main"
 
-#: A slot whose text is the same on so many pages or more is part of the template.
+#: A slot whose text is the same on so many pages of different content, or more, is part of the template.
 CONSTANT_PAGES = 5
 
 SLOTS = ("host string, template string, path string, pages bigint, times bigint, chars bigint, linked bigint, "
-         "first bigint, last bigint")
+         "first bigint, last bigint, contents array<bigint>")
 
 
 def host_of(url: Column) -> Column:
@@ -117,6 +118,11 @@ def template_of(paths: set[str]) -> str:
     return next((name for name in (ARTICLE, MAIN) if any(f"/{name}" in p for p in good)), "")
 
 
+def _content(parts: list[tuple[str, str, bool]]) -> int:
+    """A hash that copies of a page share, also where a date or a counter differs."""
+    return crc32(DIGITS.sub("", "".join(t for p, t, _ in parts if p and "/-" not in p)).encode("utf-8", "replace"))
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, template, constant, wrapper) from rows (host, html).
 
@@ -130,7 +136,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             wrappers: dict[tuple[str, str, str], list[int]] = {}
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
                 slots: dict[str, list] = {}
-                for path, text, linked in texts_of(html or "", steps):
+                parts = list(texts_of(html or "", steps))
+                for path, text, linked in parts:
                     if path and (size := len(text.strip())):
                         slot = slots.setdefault(path, [0, 0, 0, 0])
                         slot[0] += 1
@@ -138,20 +145,24 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                         slot[2] += size * linked
                         slot[3] = crc32(text.encode("utf-8", "replace"), slot[3])
                 template = template_of(slots.keys())
+                content = set() if template else {_content(parts)}
                 for path, (times, chars, links, text) in [("", (1, 0, 0, 0)), *slots.items()]:
-                    seen = wrappers.setdefault((host, template, path), [0, 0, 0, 0, text, text])
+                    seen = wrappers.setdefault((host, template, path), [0, 0, 0, 0, text, text, set()])
                     seen[:] = (seen[0] + 1, max(seen[1], times), seen[2] + chars, seen[3] + links,
-                               min(seen[4], text), max(seen[5], text))
-            columns = [list(c) for c in zip(*((*k, *v) for k, v in wrappers.items()))] or [[]] * 9
+                               min(seen[4], text), max(seen[5], text),
+                               seen[6] if len(seen[6]) >= CONSTANT_PAGES else seen[6] | content)
+            columns = [list(c) for c in zip(*((*k, *v) for k, v in wrappers.items()))] or [[]] * 10
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns[:3]]
-                                             + [pa.array(c, pa.int64()) for c in columns[3:]],
+                                             + [pa.array(c, pa.int64()) for c in columns[3:9]]
+                                             + [pa.array(map(sorted, columns[9]), pa.list_(pa.int64()))],
                                              [s.split()[0] for s in SLOTS.split(", ")])
 
     slots = stored(pages.select("host", "html").mapInArrow(align, SLOTS).groupBy("host", "template", "path").agg(
         F.sum("pages").alias("pages"), F.max("times").alias("times"), F.sum("chars").alias("chars"),
-        F.sum("linked").alias("linked"), F.min("first").alias("first"), F.max("last").alias("last")), "page-slots")
+        F.sum("linked").alias("linked"), F.min("first").alias("first"), F.max("last").alias("last"),
+        F.array_distinct(F.flatten(F.collect_set("contents"))).alias("contents")), "page-slots")
     total = slots.filter("path = ''").select("host", "template", F.col("pages").alias("total"))
-    constant = ((F.col("template") == "") & (F.col("first") == F.col("last")) & (F.col("pages") >= CONSTANT_PAGES))
+    constant = (F.col("first") == F.col("last")) & (F.size("contents") >= CONSTANT_PAGES)
     optional, repeated = F.col("pages") < F.col("total"), F.col("times") > 1
     sign = F.when(optional & repeated, "*").when(optional, "?").when(repeated, "+").otherwise("")
     return (slots.filter("path <> ''").join(total, ["host", "template"]).groupBy("host", "template").agg(

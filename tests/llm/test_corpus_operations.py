@@ -158,6 +158,17 @@ def test_main_text_of_several_layouts(spark):
     assert got == {i: (f"Thing {i}" if i % 2 else f"Long story number {i}") for i in range(18)}
 
 
+def test_main_text_of_repeated_pages(spark):
+    copy = "<body><section><p>{0} views</section><div class=post><h1>News</h1><p>The same long story</div>"
+    other = "<body><section><p>Terms that every page repeats at length</section><div class=post><h1>News</h1><p>About {0}</div>"
+    rows = [(i, "https://a.example/?v=1", copy.format(i)) for i in range(6)]
+    rows += [(6 + i, "https://b.example/", other.format(name)) for i, name in enumerate(["ash", "elm", "fir", "oak", "yew"])]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.main_text for r in page_text.extract_main_text(pages).collect()}
+    assert [got[i] for i in range(11)] == ["News The same long story"] * 6 + [
+        f"News About {name}" for name in ("ash", "elm", "fir", "oak", "yew")]
+
+
 def test_search_finds_the_text_itself_first(docs):
     got = search.search(search.build_index(docs), docs.filter("doc_id in (1, 4, 7)"), 3).collect()
     assert {(r.query_id, r.doc_id) for r in got if r["rank"] == 1} == {(1, 1), (7, 7)}
