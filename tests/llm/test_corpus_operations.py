@@ -12,6 +12,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
 from ctrflow.llm import chat, decontamination, jaccard_join, packing, page_text, personal_data, rans, search, subwords
@@ -174,6 +175,15 @@ def test_search_finds_the_text_itself_first(docs):
     assert {(r.query_id, r.doc_id) for r in got if r["rank"] == 1} == {(1, 1), (7, 7)}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    other, third = " ".join(WORDS[100:160]), " ".join(WORDS[200:260])
+    rows = [(5, BASE), (2, BASE), (2, BASE), (None, BASE), (5, other), (None, third), (None, third), (7, None), (7, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=k, text=t)) for k, t in [
+        (2, BASE), (5, other), (None, third), (7, None), (7, None)])
+
+
 def test_odd_table_runs_through_the_pipeline(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
