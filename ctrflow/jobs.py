@@ -18,15 +18,20 @@ from ctrflow.functions import tokens as TK
 from ctrflow.functions.hashing import buckets
 from ctrflow.functions.identity import channel, is_identified, user_key, with_publisher
 from ctrflow.operators import bags as BG
+from ctrflow.operators import calibrate as CA
 from ctrflow.operators import counts as C
 from ctrflow.operators import evaluate as EV
+from ctrflow.operators import fields as FI
 from ctrflow.operators import filters as FL
+from ctrflow.operators.deliveries import mark_repeats
 from ctrflow.operators.history import user_hour_stats
 from ctrflow.operators.joins import lookup_join
+from ctrflow.plans import bundle as BU
 from ctrflow.plans import encode as EC
 from ctrflow.plans import enrich as EN
 from ctrflow.plans import model as MD
 from ctrflow.plans import pipelines as PL
+from ctrflow.plans import studies as ST
 from ctrflow.schema import IMPRESSION_COLUMNS, STANDARD_FIELDS, TRAIN, VALID
 from ctrflow.session import new_output_dir
 from ctrflow.sources import impressions as IM
@@ -383,6 +388,42 @@ def blend_logit_mean(spark: SparkSession, data_dir: str, models: list[str] | Non
     return EV.blend_logit_mean(_pool(spark, data_dir), models)
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled scores corrected to observed click rates, their order within a model unchanged."""
+    pool = _pool(spark, data_dir).select("model", "line_no", "id", "p")
+    found = CA.calibrate(pool, EV.labelled_validation(_imp(spark, data_dir)), PL.run_concurrently)
+    return pool.withColumn("calibrated_p", F.col("p")).limit(0) if found is None else found
+
+
+def blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled scores blended per id with fitted weights per model, next to their unweighted blend.
+
+    The weights, and the log loss of both blends, are written as tables of their own.
+    """
+    out = new_output_dir(spark, "blend_weights")
+    pool = _pool(spark, data_dir)
+    models = sorted(r.model for r in pool.select("model").distinct().collect())
+    sums = PL.persist_table(CA.log_odds_sums(pool, models), f"{out}/sums")
+    weights, loss, equal_loss = CA.fit_blend_weights(sums, EV.labelled_validation(_imp(spark, data_dir)), models)
+    if models:
+        SK.write_csv(spark.createDataFrame([(m, float(w)) for m, w in zip(models, weights)], "model string, weight double").coalesce(1),
+                     f"{out}/weights")
+    PL.report_loss(spark.createDataFrame([("weighted", loss), ("equal", equal_loss)], "blend string, log_loss double"), f"{out}/losses")
+    return CA.blend(sums, weights)
+
+
+def error_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss, click rate and mean score of the unweighted blend per value of every raw field."""
+    imp = _imp(spark, data_dir)
+    labelled = imp.filter((F.col("split") == VALID) & F.col("click").isNotNull())
+    return FI.error_by_slice(EV.blend_logit_mean(_pool(spark, data_dir)), labelled)
+
+
+def screen_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each raw field alone predicts the clicks of validation rows."""
+    return FI.screen_fields(_imp(spark, data_dir))
+
+
 def table_diff(spark: SparkSession, data_dir: str, left: str = "base.app", right: str = "bag.app") -> DataFrame:
     """Ids missing on one side or scored differently by two models."""
     return EV.table_diff(_pool(spark, data_dir), left, right)
@@ -468,6 +509,17 @@ def scan_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.persist_table(accepted, f"{out}/accepted", ["split"]).select(*IMPRESSION_COLUMNS)
 
 
+def deduplicate_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first delivery of every impression id over both splits, with the number of its deliveries.
+
+    All later deliveries are written to a table of their own, with the seq of the row kept.
+    """
+    imp = _imp(spark, data_dir)
+    out = new_output_dir(spark, "deduplicate_log")
+    marked = PL.persist_table(mark_repeats(imp).withColumn("removed", F.col("seq") > F.col("kept_seq")), f"{out}/deliveries", ["removed"])
+    return marked.filter(~F.col("removed")).select(*IMPRESSION_COLUMNS, "n_deliveries")
+
+
 def scan_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed LibSVM lines as labelled sparse rows."""
     return LN.scan_libsvm(read_lines(spark, data_dir, "feature_lines"))
@@ -614,3 +666,43 @@ def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base, bag and segment models from one enriched table, blended into one score per id."""
     segments, recipes = _segment_inputs(spark, data_dir)
     return PL.run_all(_imp(spark, data_dir), segments, recipes, new_output_dir(spark, "run_all"))
+
+
+def score_new_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation rows scored day by day from a model bundle that was fitted once.
+
+    Only the first run reads training rows.  Each day's scores are written as id,click with
+    a header.
+    """
+    imp = _imp(spark, data_dir)
+    out = new_output_dir(spark, "score_new_impressions")
+    BU.save_bundle(imp, f"{out}/bundle")
+    new = imp.filter(F.col("split") == VALID)
+    day = F.substring("hour", 1, 6)
+    days = [r.day for r in new.select(day.alias("day")).distinct().orderBy("day").collect()]
+
+    def one(name: str) -> None:
+        scored = PL.persist_table(BU.score_new(f"{out}/bundle", new.filter(day == name)), f"{out}/scores/day={name}")
+        PL.write_predictions(scored.orderBy("seq"), f"{out}/predictions/{name}.prd", header=True)
+
+    PL.run_concurrently([lambda d=d: one(d) for d in days])
+    scores = "seq bigint, id string, p double"
+    return (spark.read.schema(f"{scores}, day string").parquet(f"{out}/scores").drop("day") if days
+            else spark.createDataFrame([], scores))
+
+
+def daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log loss of every day, scored by a model of all earlier days."""
+    return ST.daily_backtest(_imp(spark, data_dir), new_output_dir(spark, "daily_backtest"))
+
+
+def tune_segment_models(spark: SparkSession, data_dir: str, settings: tuple = ST.SETTINGS) -> DataFrame:
+    """Validation loss of every segment model under several (iterations, L2 strength), the best marked."""
+    segments, recipes = _segment_inputs(spark, data_dir)
+    return ST.tune_segment_models(_imp(spark, data_dir), segments, recipes, new_output_dir(spark, "tune_segment_models"), settings)
+
+
+def segment_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned weight of every token bucket of each segment model, with its tokens."""
+    segments, recipes = _segment_inputs(spark, data_dir)
+    return ST.feature_importance(_imp(spark, data_dir), segments, recipes, new_output_dir(spark, "segment_feature_importance"))

@@ -123,27 +123,44 @@ def features_in_use(spark: SparkSession, folder: str) -> Broadcast:
     return spark.sparkContext.broadcast(np.sort(indices))
 
 
-def fit_and_save(train: DataFrame, folder: str, settings: FMSettings = FMSettings()) -> None:
-    """Fit a factorization machine on ``train`` (label DOUBLE, entries) and save it below
-    ``folder`` with the list of its features, which ``score_saved`` needs."""
+def save_vectors(train: DataFrame, folder: str) -> None:
+    """Write the vectors of ``train`` (label DOUBLE, entries) and the list of their features below ``folder``."""
     spark = train.sparkSession
     (train.select(F.explode("entries").alias("e")).select(F.col("e")["index"].alias("index")).distinct()
      .write.mode("overwrite").parquet(f"{folder}/features"))
     vectors = train.select("label", numbered_vectors(F.col("entries"), features_in_use(spark, folder)).alias("features"))
     vectors.write.mode("overwrite").parquet(f"{folder}/vectors")
+
+
+def fit_vectors(spark: SparkSession, folder: str, settings: FMSettings = FMSettings(), name: str = "model") -> None:
+    """Fit a factorization machine on the vectors saved below ``folder`` and save it there as ``name``."""
     # Every gradient step reads all vectors: those of a few small files are spread over all cores first.
     stored, cores = spark.read.parquet(f"{folder}/vectors"), spark.sparkContext.defaultParallelism
     stored = stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
-    fit(stored, settings).write().overwrite().save(f"{folder}/model")
+    fit(stored, settings).write().overwrite().save(f"{folder}/{name}")
+
 
+def fit_and_save(train: DataFrame, folder: str, settings: FMSettings = FMSettings()) -> None:
+    """Fit a factorization machine on ``train`` (label DOUBLE, entries) and save it below
+    ``folder`` with the list of its features, which ``score_saved`` needs."""
+    save_vectors(train, folder)
+    fit_vectors(train.sparkSession, folder, settings)
 
-def score_saved(folder: str, rows: DataFrame, keep: list[str]) -> DataFrame:
+
+def score_saved(folder: str, rows: DataFrame, keep: list[str], name: str = "model") -> DataFrame:
     """Score rows (``entries`` and the ``keep`` columns) by the model saved below ``folder``."""
     features = features_in_use(rows.sparkSession, folder)
-    return score(FMClassificationModel.load(f"{folder}/model"),
+    return score(FMClassificationModel.load(f"{folder}/{name}"),
                  rows.select(*keep, numbered_vectors(F.col("entries"), features).alias("features")), keep)
 
 
+def linear_weights(spark: SparkSession, folder: str, name: str = "model") -> DataFrame:
+    """(index, weight): the linear terms of the model saved below ``folder``, at most one per bucket of the hash space."""
+    used = features_in_use(spark, folder).value
+    weights = FMClassificationModel.load(f"{folder}/{name}").linear.toArray()[: len(used)]
+    return spark.createDataFrame(pa.table({"index": pa.array(used, pa.int32()), "weight": pa.array(weights, pa.float64())}))
+
+
 def fit_and_score(train: DataFrame, test: DataFrame, keep: list[str],
                   settings: FMSettings = FMSettings(), model_path: str | None = None) -> DataFrame:
     """Fit on ``train``, save the model (below ``model_path``, or a fresh folder) and score ``test`` by it."""

@@ -40,21 +40,34 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).select("file_name", "line_no", "line")
 
 
-def _in_file_order(raw: DataFrame) -> DataFrame:
-    """``raw`` with ``seq``: rows counted from 0 by split, file path, block and place within the block.
+def with_place(raw: DataFrame) -> DataFrame:
+    """``raw`` with where each row was read: ``_file`` (its path as text), ``_start`` of the block, and ``_row``."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return raw.select("*", path.alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+                      F.monotonically_increasing_id().alias("_row"))
+
+
+def number_by_place(rows: DataFrame, name: str, partition: list[str] = ()) -> DataFrame:
+    """Replace what ``with_place`` added by ``name``: rows counted from 0 by file path, block and place within the block.
 
     Spark packs blocks of several files into one task in any order, but keeps the rows
-    of a block together; only one row per block is sorted.
+    of a block together; only one row per block is sorted.  ``partition`` restarts the count.
     """
-    rows = raw.withColumns({"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start"),
-                            "_row": F.monotonically_increasing_id()})
-    before = Window.orderBy("split", "_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (rows.groupBy("split", "_file", "_start").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
-              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
-    blocks = blocks.withColumnsRenamed({"split": "_in", "_file": "_path", "_start": "_from"})
-    same = F.col("split").eqNullSafe(F.col("_in")) & (F.col("_file") == F.col("_path")) & (F.col("_start") == F.col("_from"))
-    return (rows.join(blocks, same)
-            .select(*raw.columns, (F.col("_row") - F.col("_first") + F.col("_before")).alias("seq")))
+    keys = [*partition, "_file", "_start"]
+    before = Window.partitionBy(*partition).orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy(*keys).agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+              .select(*[F.col(k).alias(f"_of{i}") for i, k in enumerate(keys)], "_first",
+                      F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_of{i}"))
+    return rows.join(blocks, same).select(*[c for c in rows.columns if c not in ("_file", "_start", "_row")],
+                                          (F.col("_row") - F.col("_first") + F.col("_before")).alias(name))
+
+
+def _in_file_order(raw: DataFrame) -> DataFrame:
+    """``raw`` with ``seq``: rows counted from 0 by file path, block and place within the block."""
+    return number_by_place(with_place(raw), "seq")
 
 
 def read_impression_csv(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
