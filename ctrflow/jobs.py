@@ -568,6 +568,7 @@ def _libsvm_sink(spark: SparkSession, data_dir: str, prefix: str, line_fn, name:
     target = F.regexp_replace(F.regexp_extract("file_name", r"([^/]*)$", 1), r"\.sp$", ".svm")
     SK.write_text(lines.select(target.alias("file"), "line_no", "line"), f"{out}/svm", ["file"],
                   order_by=["file", "line_no"])
+    SK.write_text(spark.range(0, 1, 1, 1).select(F.lit(str(SK.LIBSVM_FEATURES)).alias("line")), f"{out}/feature_count")
     return lines
 
 

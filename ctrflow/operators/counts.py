@@ -7,6 +7,8 @@ a shared address) costs one row per task on the wire, not one per impression.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,47 +130,65 @@ def split_row_counts(rows: DataFrame) -> DataFrame:
 
 # ---- stored count tables -------------------------------------------------------
 
+#: So many parts of one size become a single part of the next.
+PARTS_PER_SIZE = 8
+
+LEDGER = "batch string, part string, size int, replaces array<string>"
+
+
 class CountStore:
     """A count table (kind, key, hour, n) kept on shared storage and upserted per batch.
 
-    Each merge writes a new version of the table (old totals plus the batch's
-    partial counts) and then records the batch in a ledger; the ledger entry is
-    the commit.  A batch already in the ledger is skipped, so reloading a batch
-    never counts it twice, and a merge interrupted before its commit is simply
-    redone.
+    A merge writes the batch's own counts as a new part and leaves all others as they are;
+    reading the table adds the parts up.  Small parts are joined into larger ones now and
+    then, so a count is rewritten a few times in all, however many batches follow.  A ledger
+    entry is the commit of either step: a batch already in the ledger is skipped, so
+    reloading it never counts it twice, and what was interrupted before its entry is
+    simply redone.
     """
 
     def __init__(self, spark, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def merged_batches(self) -> dict[str, int]:
-        """{batch id: version} of committed merges (one small row per batch).
+    def _entries(self) -> list:
+        """The committed steps, one small row each.
 
         Only a ledger that does not exist means that nothing was merged; one that
         cannot be read raises an error, and the store stays as it is.
         """
         path = f"{self.path}/ledger"
-        if not path_exists(self.spark, path):
-            return {}
-        ledger = self.spark.read.schema("batch string, version int").parquet(path)
-        return {r["batch"]: r["version"] for r in ledger.collect()}
+        return self.spark.read.schema(LEDGER).parquet(path).collect() if path_exists(self.spark, path) else []
+
+    def _parts(self, entries: list) -> dict[str, int]:
+        """{part: size} of the parts that no larger one has replaced."""
+        replaced = {part for e in entries for part in e["replaces"]}
+        return {e["part"]: e["size"] for e in entries if e["part"] not in replaced}
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path}/{part}" for part in parts])
+
+    def _add(self, counts: DataFrame, batch: str | None, size: int, replaces: list[str]) -> None:
+        part = f"part-{uuid.uuid4().hex[:12]}"
+        merge_count_tables(counts).write.parquet(f"{self.path}/{part}")
+        self.spark.createDataFrame([(batch, part, size, replaces)], LEDGER).coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
 
     def table(self) -> DataFrame:
-        merged = self.merged_batches()
-        if not merged:
+        parts = self._parts(self._entries())
+        if not parts:
             return self.spark.createDataFrame([], "kind string, key string, hour string, n bigint")
-        return self.spark.read.parquet(f"{self.path}/v{max(merged.values())}")
+        return merge_count_tables(self._read(list(parts)))
 
     def merge(self, batch_id: str, partial: DataFrame) -> bool:
         """Add a batch's partial counts; returns False when the batch was merged before."""
-        merged = self.merged_batches()
-        if batch_id in merged:
+        if any(e["batch"] == batch_id for e in self._entries()):
             return False
-        version = max(merged.values(), default=0) + 1
-        merge_count_tables(self.table(), partial).write.mode("overwrite").parquet(f"{self.path}/v{version}")
-        self.spark.createDataFrame([(batch_id, version)], "batch string, version int") \
-            .write.mode("append").parquet(f"{self.path}/ledger")
+        self._add(partial, batch_id, 0, [])
+        parts = self._parts(self._entries())
+        for size in sorted(set(parts.values())):
+            same = [part for part, s in parts.items() if s == size]
+            if len(same) >= PARTS_PER_SIZE:
+                self._add(self._read(same), None, size + 1, same)
         return True
 
 

@@ -66,6 +66,9 @@ ORACLE_FILES = {
     "scan_sparse_rows": ("ctrflow.sources", "sparse_feature_rows.sql"),
     "sink_libsvm_binary": ("ctrflow.sources", "binary_libsvm_lines.sql"),
     "prediction_coverage": ("ctrflow.operators", "prediction_issues.sql"),
+    "deduplicate_log": ("ctrflow.operators", "first_deliveries.sql"),
+    "screen_fields": ("ctrflow.operators", "clicks_predicted_from_one_field.sql"),
+    "error_by_slice": ("ctrflow.operators", "blend_error_by_value.sql"),
 }
 
 

@@ -41,17 +41,19 @@ class FMSettings:
     step_size: float = 12.0
     solver: str = "gd"
     seed: int = 7
+    # Whether features are scaled by how often they occur (see feature_scale).
+    scale_by_share: bool = False
 
 
 def numbered_vectors(entries: Column, features: Broadcast) -> Column:
     """Sparse vectors of array<struct<index:int, value:double>> over the features in use.
 
-    ``features`` holds the ascending indices of those features; an index's place among
-    them is its place in the vector.  Values of equal indices are summed, other indices
-    are left out, and a null array gives an empty vector.
+    ``features`` holds the ascending indices of those features, and the scale of each; an
+    index's place among them is its place in the vector.  Values of equal indices are
+    summed, other indices are left out, and a null array gives an empty vector.
     """
     def vectors(rows: pa.Array) -> pa.Array:
-        used = features.value
+        used, scales = features.value
         size = max(len(used), 1)
         row = np.repeat(np.arange(len(rows)), pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))
         flat = rows.flatten()
@@ -63,7 +65,7 @@ def numbered_vectors(entries: Column, features: Broadcast) -> Column:
         return pa.StructArray.from_arrays([
             pa.array(np.zeros(len(rows), np.int8)), pa.array(np.full(len(rows), size, np.int32)),
             pa.ListArray.from_arrays(starts, pa.array((cells % size).astype(np.int32))),
-            pa.ListArray.from_arrays(starts, pa.array(np.bincount(cell, value[known], len(cells)).astype(float))),
+            pa.ListArray.from_arrays(starts, pa.array(np.bincount(cell, value[known], len(cells)) * scales[cells % size])),
         ], ["type", "size", "indices", "values"])
 
     return F.arrow_udf(vectors, VectorUDT())(entries)
@@ -100,6 +102,19 @@ def score(model: FMClassificationModel, rows: DataFrame, keep: list[str]) -> Dat
 # their pairwise terms strong.
 ROW_NORM = 2.0
 
+# Added to a feature's share of the training rows before it is scaled: features much rarer
+# than this learn less than others, which keeps them from being learned by heart.
+RARE_SHARE, RARE_ROWS = 0.02, 100
+
+
+def feature_scale(n: Column, rows: int) -> Column:
+    """What the values of a feature held by ``n`` of ``rows`` rows are multiplied by.
+
+    A gradient step moves a weight in proportion to its feature's share of the rows, so
+    that rare features hardly learn; dividing by the root of the share evens this out.
+    """
+    return 1 / F.sqrt((n + RARE_ROWS) / rows + RARE_SHARE)
+
 
 def binary_entries(buckets: Column, row_norm: float | None = ROW_NORM) -> Column:
     """(index, value) entries of a bucket array; value 1.0 when ``row_norm`` is None."""
@@ -118,16 +133,17 @@ def weighted_entries(features: Column) -> Column:
 # whatever the data size, so that every task holds it and rows are numbered in place.
 
 def features_in_use(spark: SparkSession, folder: str) -> Broadcast:
-    """The ascending indices that the vectors of a saved model stand for."""
-    indices = spark.read.parquet(f"{folder}/features").toArrow()["index"].to_numpy()
-    return spark.sparkContext.broadcast(np.sort(indices))
+    """The ascending indices that the vectors of a saved model stand for, and the scale of each."""
+    table = spark.read.parquet(f"{folder}/features").toArrow().sort_by("index")
+    return spark.sparkContext.broadcast((table["index"].to_numpy(), np.append(table["scale"].to_numpy(), 1.0)))
 
 
-def save_vectors(train: DataFrame, folder: str) -> None:
+def save_vectors(train: DataFrame, folder: str, settings: FMSettings = FMSettings()) -> None:
     """Write the vectors of ``train`` (label DOUBLE, entries) and the list of their features below ``folder``."""
     spark = train.sparkSession
-    (train.select(F.explode("entries").alias("e")).select(F.col("e")["index"].alias("index")).distinct()
-     .write.mode("overwrite").parquet(f"{folder}/features"))
+    scale = feature_scale(F.col("n"), max(train.count(), 1)) if settings.scale_by_share else F.lit(1.0)
+    (train.select(F.explode("entries").alias("e")).groupBy(F.col("e")["index"].alias("index")).agg(F.count("*").alias("n"))
+     .select("index", scale.alias("scale")).write.mode("overwrite").parquet(f"{folder}/features"))
     vectors = train.select("label", numbered_vectors(F.col("entries"), features_in_use(spark, folder)).alias("features"))
     vectors.write.mode("overwrite").parquet(f"{folder}/vectors")
 
@@ -143,7 +159,7 @@ def fit_vectors(spark: SparkSession, folder: str, settings: FMSettings = FMSetti
 def fit_and_save(train: DataFrame, folder: str, settings: FMSettings = FMSettings()) -> None:
     """Fit a factorization machine on ``train`` (label DOUBLE, entries) and save it below
     ``folder`` with the list of its features, which ``score_saved`` needs."""
-    save_vectors(train, folder)
+    save_vectors(train, folder, settings)
     fit_vectors(train.sparkSession, folder, settings)
 
 
@@ -156,8 +172,8 @@ def score_saved(folder: str, rows: DataFrame, keep: list[str], name: str = "mode
 
 def linear_weights(spark: SparkSession, folder: str, name: str = "model") -> DataFrame:
     """(index, weight): the linear terms of the model saved below ``folder``, at most one per bucket of the hash space."""
-    used = features_in_use(spark, folder).value
-    weights = FMClassificationModel.load(f"{folder}/{name}").linear.toArray()[: len(used)]
+    used, scales = features_in_use(spark, folder).value
+    weights = FMClassificationModel.load(f"{folder}/{name}").linear.toArray()[: len(used)] * scales[: len(used)]
     return spark.createDataFrame(pa.table({"index": pa.array(used, pa.int32()), "weight": pa.array(weights, pa.float64())}))
 
 

@@ -195,7 +195,7 @@ def blend_and_report(pool: DataFrame, labels: DataFrame, out_dir: str, name: str
                      report: bool = True) -> DataFrame:
     """Blend the pooled predictions per id, write them with header id,click, report the loss."""
     blended = persist_table(EV.blend_models(pool), f"{out_dir}/blend/{name}")
-    write_predictions(blended.orderBy("id"), f"{out_dir}/pool/{name}.prd", header=True)
+    write_predictions(blended.orderBy("id"), f"{out_dir}/blended/{name}.prd", header=True)
     if report:
         loss = EV.log_loss_by_id(blended.select(F.lit(name).alias("model"), "id", "p"), labels)
         report_loss(loss, f"{out_dir}/reports/{name}")
@@ -220,6 +220,6 @@ def run_all(impressions: DataFrame, segments: dict, recipes: dict, out_dir: str,
         lambda: model_base(enriched, out_dir, settings),
         lambda: model_bag(impressions, enriched, out_dir, settings),
         lambda: segment_models(accepted_rows, segments, recipes, out_dir, labels, settings=settings)], 3)
-    pool = (base.select("model", "id", "p").unionByName(bag.select("model", "id", "p"))
+    pool = (base.select(F.lit("base").alias("model"), "id", "p").unionByName(bag.select(F.lit("bag").alias("model"), "id", "p"))
             .unionByName(seg.select("model", "id", "p")))
     return blend_and_report(pool, labels, out_dir, "final")

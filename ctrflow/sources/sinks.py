@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Feature count of every LibSVM file, which readers need as it does not follow from the lines.
 LIBSVM_FEATURES = 1_000_000
 
 
+def libsvm_index(bucket: Column) -> Column:
+    """The one-based index of a bucket; a bucket outside the feature count is an error."""
+    inside = bucket.isNull() | bucket.between(0, LIBSVM_FEATURES - 1)
+    return F.when(inside, bucket + 1).otherwise(F.raise_error(F.format_string(
+        f"bucket %d is not below the feature count {LIBSVM_FEATURES}", bucket)).cast("int"))
+
+
 def plain_decimal(v: Column) -> Column:
     """The shortest decimal text that reads back as the double, never in E notation."""
     s = v.cast("string")
@@ -53,12 +61,12 @@ def field_aware_item(f: Column, row_fields: int = 15) -> Column:
 
 def field_aware_line(id_col: Column, click: Column, features: Column) -> Column:
     return F.concat_ws(" ", F.coalesce(id_col, F.lit("")), F.coalesce(click.cast("string"), F.lit("")),
-                       F.transform(features, field_aware_item))
+                       F.transform(features, lambda f: field_aware_item(f)))
 
 
 def libsvm_binary_line(label: Column, buckets: Column) -> Column:
     """'label i:c ...' with i = bucket + 1 ascending and c its number of occurrences."""
-    idx = F.array_sort(F.transform(buckets, lambda b: b + 1))
+    idx = F.array_sort(F.transform(buckets, libsvm_index))
     distinct = F.array_distinct(idx)
     items = F.transform(distinct, lambda d: F.concat(
         d.cast("string"), F.lit(":"), F.size(F.filter(idx, lambda x: x == d)).cast("string")))
@@ -68,7 +76,7 @@ def libsvm_binary_line(label: Column, buckets: Column) -> Column:
 def summed_features(features: Column) -> Column:
     """Distinct ascending one-based indices with the weights of equal indices summed
     (in line order), as array<struct<index:int, value:double>>."""
-    shifted = F.transform(features, lambda f: F.struct((f["index"] + 1).alias("index"), f["value"].alias("value")))
+    shifted = F.transform(features, lambda f: F.struct(libsvm_index(f["index"]).alias("index"), f["value"].alias("value")))
     ordered = F.array_sort(shifted)
     idx = F.transform(ordered, lambda e: e["index"])
     distinct = F.array_distinct(idx)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from ctrflow.schema import IMPRESSION_SCHEMA
 
 # (id, split, click, hour, site_id, app_id, banner_pos, device_id, device_ip, device_model)
@@ -40,3 +43,8 @@ def hand_log(spark):
                  device_id=dev, device_ip=ip, device_model=model, split=split, seq=seq)
         rows.append(tuple(v[f.name] for f in IMPRESSION_SCHEMA.fields))
     return spark.createDataFrame(rows, IMPRESSION_SCHEMA)
+
+
+def latest_output(spark, job: str) -> str:
+    """The folder that the latest run of a job wrote."""
+    return max(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/ctrflow/{job}-*"), key=os.path.getctime)

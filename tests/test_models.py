@@ -38,13 +38,13 @@ def test_unseen_buckets_still_score(spark):
     assert all(0.0 < r["p"] < 1.0 for r in out)
 
 
-def test_vectors_sum_repeats_and_leave_out_unknown_features(spark):
+def test_vectors_sum_and_scale_values_and_leave_out_unknown_features(spark):
     rows = [(1, [(30, 1.0), (7, 0.5), (30, 2.0)]), (2, [(8, 1.0)]), (3, None), (4, []), (5, [(7, 1.0)])]
     df = spark.createDataFrame(rows, "seq int, entries array<struct<index:int,value:double>>")
-    used = spark.sparkContext.broadcast(np.array([7, 9, 30]))
+    used = spark.sparkContext.broadcast((np.array([7, 9, 30]), np.array([1.0, 1.0, 2.0, 1.0])))
     got = {r["seq"]: r["v"] for r in df.select("seq", M.numbered_vectors(F.col("entries"), used).alias("v")).collect()}
     assert {k: dict(zip(v.indices.tolist(), v.values.tolist())) for k, v in got.items()} == {
-        1: {0: 0.5, 2: 3.0}, 2: {}, 3: {}, 4: {}, 5: {0: 1.0}}
+        1: {0: 0.5, 2: 6.0}, 2: {}, 3: {}, 4: {}, 5: {0: 1.0}}
     assert {v.size for v in got.values()} == {3}
 
 
@@ -61,7 +61,7 @@ def test_saved_model_scores_new_and_repeated_rows(spark, tmp_path):
 def test_scores_follow_the_fm_formula(spark):
     rows = [(1.0, [0, 3]), (0.0, [1, 3]), (1.0, [2]), (0.0, [0, 1, 2])] * 25
     df = spark.createDataFrame(rows, "label double, b array<int>")
-    vec = df.select("label", M.numbered_vectors(M.binary_entries(F.col("b")), spark.sparkContext.broadcast(np.arange(4))).alias("features"))
+    vec = df.select("label", M.numbered_vectors(M.binary_entries(F.col("b")), spark.sparkContext.broadcast((np.arange(4), np.ones(5)))).alias("features"))
     model = M.fit(vec, M.FMSettings(max_iter=5))
     w0, w, v = model.intercept, model.linear.toArray(), model.factors.toArray()
     for r in model.transform(vec).limit(4).collect():
