@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ctrflow.llm.memory import lean
 from ctrflow.llm.storage import stored
 
 #: Nodes that a task holds in memory before it passes their stars on, about.
@@ -38,7 +39,7 @@ def _joined_locally(edges: DataFrame) -> DataFrame:
                 yield stars()
                 above.clear()
         yield stars()
-    return edges.mapInArrow(join, "a bigint, b bigint")
+    return edges.mapInArrow(lean(join), "a bigint, b bigint")
 
 
 def _towards_smallest(edges: DataFrame, all_neighbours: bool) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrflow.llm.components import connected_components
+from ctrflow.llm.memory import lean, lean_groups
 from ctrflow.llm.shingles import shingle_sets
 from ctrflow.llm.storage import stored
 from ctrflow.sources.tables import read_table
@@ -59,7 +60,7 @@ def shingle_classes(texts: DataFrame, width: int) -> DataFrame:
             sets = [(len(s), _digest(s)) for s in shingle_sets(batch["text"].to_pylist(), width)]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array([n for n, _ in sets], pa.int64()),
                                               pa.array([d for _, d in sets], pa.binary())], ["id", "n_shingles", "content"])
-    return texts.mapInArrow(describe, "id bigint, n_shingles bigint, content binary")
+    return texts.mapInArrow(lean(describe), "id bigint, n_shingles bigint, content binary")
 
 
 def _exchanged(texts: DataFrame, width: int, ranges: int) -> DataFrame:
@@ -94,7 +95,7 @@ def _exchanged(texts: DataFrame, width: int, ranges: int) -> DataFrame:
                  for r, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
         return pa.RecordBatch.from_pylist(rows, EXCHANGE_ARROW)
 
-    return texts.mapInArrow(split, EXCHANGE)
+    return texts.mapInArrow(lean(split), EXCHANGE)
 
 
 def _six_bytes(shingles: np.ndarray) -> bytes:
@@ -165,7 +166,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
                     column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*c, np.empty(0, np.int64)])) for c in columns],
                                              ["shingle", "id", "n", "matches"])
-    return sets.mapInArrow(select, "shingle bigint, id bigint, n bigint, matches bigint")
+    return sets.mapInArrow(lean(select), "shingle bigint, id bigint, n bigint, matches bigint")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -236,7 +237,7 @@ def _compare_rest(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     cells = (whole.select(*fields, own("rows").alias("row"), every("columns").alias("column"), F.lit(False).alias("outside"))
              .unionByName(whole.filter("part <> largest.part").select(
                  *fields, every("rows").alias("row"), own("columns").alias("column"), F.lit(True).alias("outside"))))
-    return cells.groupBy("cluster", "row", "column").applyInArrow(_cell(percent), "a bigint, b bigint")
+    return cells.groupBy("cluster", "row", "column").applyInArrow(lean_groups(_cell(percent)), "a bigint, b bigint")
 
 
 def _cell(percent: int):
@@ -291,8 +292,8 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     firsts = classes.filter("content is not null and id is not null").groupBy("content").agg(F.min("id").alias("first"))
     ranges = int(classes.agg(F.sum("n_shingles")).first()[0] or 0) // RANGE_SHINGLES + 1
 
-    sets = (_exchanged(texts, width, ranges).groupBy("range").applyInArrow(_shared_only, EXCHANGE)
-            .groupBy("bundle").applyInArrow(_possible_partners(percent), "id bigint, n bigint, shingles binary, counts binary"))
+    sets = (_exchanged(texts, width, ranges).groupBy("range").applyInArrow(lean_groups(_shared_only), EXCHANGE)
+            .groupBy("bundle").applyInArrow(lean_groups(_possible_partners(percent)), "id bigint, n bigint, shingles binary, counts binary"))
     sets = stored(sets.join(firsts.select(F.col("first").alias("id")).distinct(), "id", "left_semi"), "shingle-sets")
     prefixes = stored(_prefixes(sets, percent), "shingle-prefixes")
 

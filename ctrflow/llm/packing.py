@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ctrflow.llm.memory import lean
 from ctrflow.llm.storage import stored, tokenizer_file
 from ctrflow.llm.subwords import text_encoder
 from ctrflow.sources.tables import read_table
@@ -79,7 +80,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     schema = T.StructType([T.StructField(id_column, docs.schema[id_column].dataType)]
                           + [T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32", "doc_tokens")]
                           + [T.StructField("ids", T.BinaryType())])
-    return docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).mapInArrow(cut, schema)
+    return docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).mapInArrow(lean(cut), schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

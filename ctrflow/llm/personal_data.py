@@ -21,6 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ctrflow.llm.memory import lean
 from ctrflow.llm.storage import stored
 from ctrflow.sources.tables import read_table
 
@@ -212,7 +213,7 @@ def train_span_judge(docs: DataFrame, text: str = "text", id_column: str = "doc_
                 [c.split()[0] for c in EXAMPLES.split(", ")])
 
     texts = docs.select(F.xxhash64(id_column, text).alias("document"), F.col(text).alias("text"))
-    found = stored(texts.mapInArrow(examples, EXAMPLES), "span-examples")
+    found = stored(texts.mapInArrow(lean(examples), EXAMPLES), "span-examples")
     share = min(1.0, SAMPLE_SPANS / max(1, found.count()))
     place = F.pmod(F.xxhash64("document", "start", "number"), F.lit(1_000_000))
     known = docs.sparkSession.createDataFrame([(0, *e) for e in examples_of(KNOWN)], EXAMPLES)
@@ -254,6 +255,7 @@ SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
 def find_personal_data(docs: DataFrame, judge: SpanJudge | None, text: str = "text") -> DataFrame:
     """``docs`` with ``exact`` and ``spans``: kind, start and end (exclusive) in code points.  Null texts have none."""
     @F.arrow_udf(f"struct<exact: {SPANS}, spans: {SPANS}>")
+    @lean
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         named = lambda spans: [dict(zip(("kind", "start", "end"), s)) for s in spans]
         for texts in batches:

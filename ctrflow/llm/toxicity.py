@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ctrflow.llm.memory import lean
 from ctrflow.sources.tables import read_table
 
 #: Labelled texts used for training at most, chosen by a hash of their id.
@@ -144,7 +145,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     clean = max(size[0] - size[1], 1)
     odds = F.log((F.col("yes") + 0.5) / (size[1] + 1)) - F.log((F.col("no") + 0.5) / (clean + 1))
     lexicon = [bytes(r.entry) for r in (
-        texts.select("toxic", "text").mapInArrow(entries, "toxic boolean, entry binary").groupBy("entry")
+        texts.select("toxic", "text").mapInArrow(lean(entries), "toxic boolean, entry binary").groupBy("entry")
         .agg(F.count_if("toxic").alias("yes"), F.count_if(~F.col("toxic")).alias("no"))
         .filter((F.col("yes") >= FEWEST_TEXTS) & (odds > 1.5))
         .orderBy((F.col("yes") * odds).desc(), "entry").limit(LEXICON_ENTRIES).collect())]
@@ -157,7 +158,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
             votes = [votes_of(t.as_py(), known).astype(np.uint8).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(votes, pa.binary())], ["toxic", "votes"])
 
-    rows = texts.select("toxic", "text").mapInArrow(vote, "toxic boolean, votes binary").toArrow()
+    rows = texts.select("toxic", "text").mapInArrow(lean(vote), "toxic boolean, votes binary").toArrow()
     votes = np.frombuffer(b"".join(rows["votes"].to_pylist()), np.uint8).reshape(rows.num_rows, -1).astype(np.float32)
     probable = label_probabilities(votes, rows["toxic"].to_numpy())
     return ToxicityModel(lexicon, *fit_linear(votes[:, : len(lexicon)], probable))
@@ -166,6 +167,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """``docs`` with ``score``, 0 to 1, of each whole text; null texts score as empty ones."""
     @F.arrow_udf("double")
+    @lean
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = Lexicon(model.entries)
         for texts in batches:
