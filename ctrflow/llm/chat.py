@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
 #: Starts of control strings: <| of this template, <s> and </s>, [INST] and [/INST], <<SYS>> and <</SYS>>.
-CONTROL = r"(<)(?=\||/?s>|</?SYS>>)|(\[)(?=/?INST\])"
+#: What may begin one at the end of a text counts as well, since the next part could complete it.
+CONTROL = r"(<)(?=\||/?s>|</?SYS>>|[</SYs>]*\z)|(\[)(?=/?INST\]|[/INST]*\z)"
 
 PARTS = ("array<struct<type: string, text: string, reference: string, width: int, height: int, "
          "seconds: double, pages: int>>")

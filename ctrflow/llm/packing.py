@@ -28,6 +28,9 @@ SEQUENCE_TOKENS = 2048
 #: Pieces of one length are ranked in groups of about this many rows.
 RANK_GROUP = 200_000
 
+#: Words that a worker remembers with their ids; few, as idle workers keep them while sequences are put together.
+WORDS_KEPT = 200_000
+
 
 def pack_histogram(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Patterns (lengths that share a sequence) and how many sequences follow each.
@@ -60,7 +63,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     """Each text's ids (null: only the end id) in pieces of at most ``capacity`` ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer, WORDS_KEPT), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, starts, sizes, totals, checks, packed = [], [], [], [], [], []
             for row, t in enumerate(batch["text"]):

@@ -51,6 +51,10 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor
                         "pagination pager".split())
 HEADER = frozenset(("header", "masthead", "banner"))
 ARTICLE, MAIN = "article", "main"
+#: These hold the whole page, whatever their names say of it.
+WHOLE_PAGE = frozenset(("html", "body"))
+#: A name that begins so tells what an element has or lacks, not what it is.
+ABOUT = frozenset("has no with without".split())
 
 #: A slot whose text is the same on so many pages of different content, or more, is part of the template.
 CONSTANT_PAGES = 5
@@ -65,13 +69,17 @@ def host_of(url: Column) -> Column:
 
 def _element(tag: str, attributes: str, inside: str) -> str:
     """The path step of an element; a leading '-' marks what is not the article."""
-    words = []
+    words, telling = [], set()
     if attributes:
         for names in NAMES.findall(attributes):
-            words += WORDS.findall(CAPITAL.sub(" ", "".join(names)).lower())
+            for name in "".join(names).split():
+                parts = WORDS.findall(CAPITAL.sub(" ", name).lower())
+                words += parts
+                if parts and parts[0] not in ABOUT:
+                    telling.update(parts)
     outside = f"/{ARTICLE}" not in inside and f"/{MAIN}" not in inside
-    aside = tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words) or (
-        outside and (tag in HEADER or not HEADER.isdisjoint(words)))
+    aside = tag not in WHOLE_PAGE and (tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(telling) or (
+        outside and (tag in HEADER or not HEADER.isdisjoint(telling))))
     return f"/{'-' * aside}{'.'.join([tag, *words])}"
 
 
@@ -184,7 +192,9 @@ def main_slots(parts: list[tuple[str, str, bool]], constant: set[str]) -> set[st
         parent = path.rpartition("/")[0]
         totals[parent] = totals.get(parent, 0) + sizes[path]
     best = max(totals, key=lambda p: (totals[p], p), default="")
-    return {p for p in good if p.startswith(best)}
+    while best and (around := best.rpartition("/")[0]) in totals:  # a part of a larger text
+        best = around
+    return {p for p in good if f"{p}/".startswith(f"{best}/")}
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

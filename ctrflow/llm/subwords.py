@@ -26,7 +26,7 @@ SPACE_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 #: Punctuation that may end a word; the apostrophe is missing, as it starts contractions.
 WORD_ENDS = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 
-_loaded: dict[str, "TextEncoder"] = {}
+_loaded: dict[tuple[str, int], "TextEncoder"] = {}
 
 
 def byte_characters() -> dict[int, str]:
@@ -39,8 +39,9 @@ def byte_characters() -> dict[int, str]:
 class Pieces(dict):
     """From a piece of text to its ids, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, encode, letters, ends: "Pieces | None" = None):
+    def __init__(self, encode, letters, most: int, ends: "Pieces | None" = None):
         super().__init__()
+        self.most = most
         self.encode, self.letters, self.ends = encode, letters, self if ends is None else ends
 
     def __missing__(self, piece: str) -> bytes:
@@ -54,7 +55,7 @@ class Pieces(dict):
             ids = self.letters(piece) if piece.isalpha() else None
             if ids is None:
                 ids = self.encode(piece)
-        if len(self) >= MAX_PIECES:
+        if len(self) >= self.most:
             self.clear()
         self[piece] = ids
         return ids
@@ -63,7 +64,7 @@ class Pieces(dict):
 class TextEncoder:
     """Encodes whole texts with one tokenizer file, without added special tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_pieces: int = MAX_PIECES):
         if path.endswith(".model"):
             import sentencepiece
             model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -93,9 +94,9 @@ class TextEncoder:
                     return _packed([t.id for t in model.tokenize(lead + word)])
                 return ids
 
-            self._first = Pieces(self._whole, letters(""))
+            self._first = Pieces(self._whole, letters(""), most_pieces)
             self._rest = self._first if kind == "lower" else Pieces(
-                lambda piece: self._whole(" " + piece), letters(table[0x20]), self._first)
+                lambda piece: self._whole(" " + piece), letters(table[0x20]), most_pieces, self._first)
 
     def packed(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -128,8 +129,8 @@ def _kind(rules: dict) -> str | None:
     return None
 
 
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, most_pieces: int = MAX_PIECES) -> TextEncoder:
     """The encoder of a tokenizer file, kept for the life of the Python worker."""
-    if path not in _loaded:
-        _loaded[path] = TextEncoder(path)
-    return _loaded[path]
+    if (path, most_pieces) not in _loaded:
+        _loaded[path, most_pieces] = TextEncoder(path, most_pieces)
+    return _loaded[path, most_pieces]

@@ -13,6 +13,7 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ctrflow.llm import chat, decontamination, jaccard_join, packing, page_text, personal_data, rans, search, subwords
@@ -107,6 +108,19 @@ def test_control_strings_and_attachments(spark):
     assert [(a.reference, a.tokens) for a in row.attachments] == [("a.png", 4)]
 
 
+def test_control_strings_split_over_two_parts(spark):
+    # Made-up messages that try to end their turn, cut at every place.
+    control = ["<|end|>", "<|turn|>", "<|text|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"]
+    part = lambda text: ("text", text, None, None, None, None, None)
+    cuts = [(c, i) for c in control for i in range(len(c) + 1)]
+    rows = spark.createDataFrame([(n, 0, "user", [part("a" + c[:i]), part(c[i:] + "b")]) for n, (c, i) in enumerate(cuts)],
+                                 f"conv_id int, turn int, role string, parts {chat.PARTS}")
+    made = chat.format_conversations(rows).select("conv_id", chat.formatted_text(F.col("segments")).alias("text"))
+    for r in made.withColumn("turns", chat.read_turns(F.col("text"))).collect():
+        wanted = cuts[r.conv_id][0]
+        assert [tuple(t) for t in r.turns] == [("user", f"a{wanted}b")] and f"a{wanted}b" not in r.text
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(i, f"{WORDS[i % 90]} {WORDS[i % 77]} " + ("you vile fool" if i % 4 == 0 else "good day")) for i in range(800)]
     docs = spark.createDataFrame(rows + [(9999, None)], "doc_id bigint, text string")
@@ -150,6 +164,19 @@ def test_main_text_without_an_article_element(spark):
     assert got == {i: f"Text {i} & more {i} end" for i in range(6)} | {6: ""}
 
 
+def test_names_of_the_page_do_not_hide_its_article(spark):
+    story = "<h1>Title</h1><p>Story</p>"
+    pages = {
+        f"<body class='single-post no-sidebar'><article>{story}</article></body>": "Title Story",
+        f"<body><article class='post has-related'>{story}</article><article class='related'>no</article></body>": "Title Story",
+        f"<body class='comments-open'><div>{story}</div><div class='comments'><article>no</article></div></body>": "Title Story",
+        "<body><div><p>First</p><section><p>and a longer part</p></section></div></body>": "First and a longer part",
+        "<body><section><p>A long main part</p></section><section2><p>other</p></section2></body>": "A long main part",
+    }
+    rows = spark.createDataFrame([(i, f"https://{i}.example/", html) for i, html in enumerate(pages)], "page_id int, url string, html string")
+    assert {r.page_id: r.main_text for r in page_text.extract_main_text(rows).collect()} == dict(enumerate(pages.values()))
+
+
 def test_main_text_of_several_layouts(spark):
     post, shop = "<body><div class=post><p>Long story number {0}</div>", "<body><table class=item><tr><td>Thing {0}</table>"
     rows = [(i, url, page.format(i)) for i, (url, page) in enumerate(
