@@ -23,9 +23,11 @@ from ctrflow.operators import counts as C
 from ctrflow.operators import evaluate as EV
 from ctrflow.operators import fields as FI
 from ctrflow.operators import filters as FL
+from ctrflow.operators import repeat_views as RV
 from ctrflow.operators.deliveries import mark_repeats
 from ctrflow.operators.history import user_hour_stats
 from ctrflow.operators.joins import lookup_join
+from ctrflow.operators.past_rates import attach_past_rates, earlier_clicks
 from ctrflow.plans import bundle as BU
 from ctrflow.plans import encode as EC
 from ctrflow.plans import enrich as EN
@@ -520,6 +522,23 @@ def deduplicate_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.filter(~F.col("removed")).select(*IMPRESSION_COLUMNS, "n_deliveries")
 
 
+def ad_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rate by how often the user has seen the ad before, each impression counted once."""
+    return RV.ad_fatigue(mark_repeats(_imp(spark, data_dir)).filter("seq = kept_seq"))
+
+
+def click_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past click rate of each standard field value, for every impression."""
+    rows = with_publisher(_imp(spark, data_dir))
+    earlier = PL.persist_table(earlier_clicks(rows), f"{new_output_dir(spark, 'click_rate_features')}/earlier", ["field"])
+    return attach_past_rates(rows, earlier)
+
+
+def field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and raw field, how far traffic has moved from all earlier days."""
+    return FI.field_drift(_imp(spark, data_dir))
+
+
 def scan_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed LibSVM lines as labelled sparse rows."""
     return LN.scan_libsvm(read_lines(spark, data_dir, "feature_lines"))

@@ -69,6 +69,9 @@ ORACLE_FILES = {
     "deduplicate_log": ("ctrflow.operators", "first_deliveries.sql"),
     "screen_fields": ("ctrflow.operators", "clicks_predicted_from_one_field.sql"),
     "error_by_slice": ("ctrflow.operators", "blend_error_by_value.sql"),
+    "ad_fatigue": ("ctrflow.operators", "clicks_by_view_of_an_ad.sql"),
+    "click_rate_features": ("ctrflow.operators", "past_click_rates.sql"),
+    "field_drift": ("ctrflow.operators", "drift_of_values_by_day.sql"),
 }
 
 
