@@ -631,6 +631,14 @@ def model_bag(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.model_bag(imp, enriched, out).select("seq", "id", "channel", "p")
 
 
+def model_field_aware(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One field-aware factorization machine per channel on numbered features plus publisher bags."""
+    out = new_output_dir(spark, "model_field_aware")
+    imp = _imp(spark, data_dir)
+    enriched = PL.persist_table(PL.accepted_enriched(imp), f"{out}/enriched")
+    return PL.model_field_aware(imp, enriched, out).select("seq", "id", "channel", "p")
+
+
 def _segment_inputs(spark: SparkSession, data_dir: str):
     segments = FL.segment_rules_by_model(read_segment_rules(spark, data_dir))
     recipes = EC.recipes_from_table(read_recipe_features(spark, data_dir))

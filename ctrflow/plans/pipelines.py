@@ -20,6 +20,7 @@ from ctrflow.operators import evaluate as EV
 from ctrflow.operators.filters import rule_condition
 from ctrflow.plans import encode as EC
 from ctrflow.plans import enrich as EN
+from ctrflow.plans import field_aware as FA
 from ctrflow.plans import model as M
 from ctrflow.schema import CHANNELS, TRAIN, VALID
 from ctrflow.sources import sinks as SK
@@ -91,11 +92,17 @@ def base_from_enriched(enriched: DataFrame) -> DataFrame:
 def channel_models(encoded: DataFrame, entries, out_dir: str, name: str,
                    settings: M.FMSettings = M.FMSettings()) -> DataFrame:
     """One FM per channel on ``encoded``; a channel lacking either split gives no rows."""
+    return models_per_channel(encoded, out_dir, name, lambda rows, folder: _fit_split(
+        rows, ["seq", "id", "channel"], settings, folder, entries))
+
+
+def models_per_channel(encoded: DataFrame, out_dir: str, name: str, fit_and_score) -> DataFrame:
+    """``fit_and_score(rows, model folder)`` gives (seq, id, channel, p) of each channel's validation rows."""
     sizes = split_sizes(encoded, ["channel"])
 
     def one(ch: str) -> DataFrame:
         rows = encoded.filter(F.col("channel") == ch)
-        pred = _fit_split(rows, ["seq", "id", "channel"], settings, f"{out_dir}/fm/{name}.{ch}", entries)
+        pred = fit_and_score(rows, f"{out_dir}/fm/{name}.{ch}")
         pred = pred.withColumn("model", F.lit(f"{name}.{ch}"))
         pred = persist_table(pred, f"{out_dir}/scores/{name}.{ch}")
         write_predictions(pred.orderBy("seq"), f"{out_dir}/out/{name}.{ch}.prd", header=False)
@@ -154,6 +161,22 @@ def model_bag(impressions: DataFrame, enriched: DataFrame, out_dir: str,
     return pred
 
 
+def model_field_aware(impressions: DataFrame, enriched: DataFrame, out_dir: str,
+                      settings: FA.FieldAwareSettings = FA.FieldAwareSettings()) -> DataFrame:
+    """Field-aware machines on the bag models' features with their field numbers, one per channel."""
+    joined = bagged_rows(base_from_enriched(enriched), bag_table(impressions, out_dir), BG.group_sizes(impressions))
+    joined = persist_table(joined, f"{out_dir}/encoded/field_aware", ["split", "channel"])
+
+    def one(rows: DataFrame, folder: str) -> DataFrame:
+        train = rows.filter(F.col("split") == TRAIN).select("seq", F.col("click").cast("double").alias("label"), "features")
+        return FA.score(FA.fit(train, folder, settings), rows.filter(F.col("split") == VALID), ["seq", "id", "channel"], settings)
+
+    pred = models_per_channel(joined, out_dir, "field_aware", one)
+    labels = joined.filter(F.col("split") == VALID).select("seq", "click")
+    report_loss(EV.log_loss_by_channel(pred.drop("model").join(labels, "seq")), f"{out_dir}/reports/field_aware")
+    return pred
+
+
 def segment_encoded(accepted_rows: DataFrame, rules, recipe: list[EC.RecipeEntry]) -> DataFrame:
     """Subset, enrich inside the subset, and encode by the recipe."""
     subset = accepted_rows.filter(rule_condition(rules))
