@@ -28,6 +28,7 @@ from ctrflow.operators.deliveries import mark_repeats
 from ctrflow.operators.history import user_hour_stats
 from ctrflow.operators.joins import lookup_join
 from ctrflow.operators.past_rates import attach_past_rates, earlier_clicks
+from ctrflow.plans import ad_choice as AC
 from ctrflow.plans import bundle as BU
 from ctrflow.plans import encode as EC
 from ctrflow.plans import enrich as EN
@@ -616,6 +617,19 @@ def fm_train(spark: SparkSession, data_dir: str) -> DataFrame:
                             ["seq", "id"], model_path=f"{out}/fm")
 
 
+def choose_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three known ads of the right size that each validation impression's user would most likely click."""
+    out = new_output_dir(spark, "choose_ads")
+    enriched = EN.base_layout(EN.enrich(EN.accepted(_imp(spark, data_dir))), AC.SIZE_FIELDS)
+    keep = ["seq", "id", "click", *AC.SIZE_FIELDS, *AC.AD_FIELDS, "split"]
+    rows = PL.persist_table(EC.encode(enriched, EC.BASE_RECIPE, keep=keep), f"{out}/encoded", ["split"])
+    train = rows.filter(F.col("split") == TRAIN)
+    MD.fit_and_save(train.select(F.col("click").cast("double").alias("label"), MD.binary_entries(F.col("features")).alias("entries")),
+                    f"{out}/fm")
+    ads = PL.persist_table(AC.known_ads(train), f"{out}/ads")
+    return AC.choose_ads(f"{out}/fm", rows.filter(F.col("split") == VALID), ads)
+
+
 def model_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """One factorization machine per channel on hashed base features."""
     out = new_output_dir(spark, "model_base")

@@ -86,9 +86,9 @@ def enrich(rows: DataFrame, signature: bool = False, max_len: int | None = None)
     return out
 
 
-def base_layout(enriched: DataFrame) -> DataFrame:
-    """The 23-column base table."""
-    return enriched.select(*[
+def base_layout(enriched: DataFrame, more: list[str] = ()) -> DataFrame:
+    """The 23-column base table, after the columns ``more``."""
+    return enriched.select(*more, *[
         F.col(c) for c in BASE_COLUMNS[:18]
     ], F.col("n_device_id").cast("bigint").alias("device_id_count"),
         F.col("n_device_ip").cast("bigint").alias("device_ip_count"),

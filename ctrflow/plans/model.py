@@ -170,6 +170,14 @@ def score_saved(folder: str, rows: DataFrame, keep: list[str], name: str = "mode
                  rows.select(*keep, numbered_vectors(F.col("entries"), features).alias("features")), keep)
 
 
+def coefficients(spark: SparkSession, folder: str) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
+    """(indices, intercept, linear terms, factors) of the model saved below ``folder``, for features of unscaled values."""
+    used, scales = features_in_use(spark, folder).value
+    fitted = FMClassificationModel.load(f"{folder}/model")
+    n = len(used)
+    return used, fitted.intercept, fitted.linear.toArray()[:n] * scales[:n], fitted.factors.toArray()[:n] * scales[:n, None]
+
+
 def linear_weights(spark: SparkSession, folder: str, name: str = "model") -> DataFrame:
     """(index, weight): the linear terms of the model saved below ``folder``, at most one per bucket of the hash space."""
     used, scales = features_in_use(spark, folder).value
