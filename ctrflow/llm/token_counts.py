@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from ctrflow.llm.storage import tokenizer_file
 from ctrflow.llm.subwords import text_encoder
+from ctrflow.operators.joins import lookup_join
 from ctrflow.session import new_output_dir, path_exists
 from ctrflow.sources.tables import read_table
 
+# A text is common when more than one row in so many holds it; there are at most as many common texts.
+COMMON_SHARE = 1000
 CACHE_SCHEMA = "tokenizer string, content binary, tokens bigint"
 
 
@@ -29,8 +32,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
     Counts are looked up in the table at ``cache`` by the digests of the tokenizer
     file and of the text; a null text counts as an empty one.  Each distinct text
     without a stored count is encoded once, however many rows repeat it, and its
-    count is appended to the cache.  An empty table gives an empty result; input
-    columns named ``n_bytes`` or ``n_tokens`` are replaced.
+    count is appended to the cache.  Rows of a text that more than a thousandth of
+    all rows share are spread, so no task grows with the copies of one text.  An empty
+    table gives an empty result; input columns named ``n_bytes`` or ``n_tokens`` are
+    replaced, all others are kept, whatever their names.
     """
     spark, version = docs.sparkSession, tokenizer_version(tokenizer)
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -49,11 +54,15 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
 
     (new.groupBy("content").agg(F.first("whole").alias("whole"))
         .mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache))
-    known = _stored_counts(spark, cache, version).withColumnsRenamed({"content": "_content", "tokens": "_tokens"})
-    kept = [F.col(c) for c in docs.columns if c not in ("n_bytes", "n_tokens")]
-    rows = docs.select(*kept, F.octet_length(whole).cast("bigint").alias("n_bytes"), content.alias("_key"))
-    return (rows.join(known, rows["_key"] == known["_content"], "left")
-            .withColumnRenamed("_tokens", "n_tokens").drop("_key", "_content"))
+    kept = [c for c in docs.columns if c not in ("n_bytes", "n_tokens")]
+    hashed = [c for c in kept if "map<" not in docs.schema[c].dataType.simpleString()]
+    # Input columns get names of their own on the way, which no helper column can have.
+    rows = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)], content.alias("content"),
+                       F.octet_length(whole).cast("bigint").alias("n_bytes"), F.xxhash64(*[f"`{c}`" for c in hashed]).alias("spread"))
+    copies = docs.select(content.alias("content")).groupBy("content").agg(F.count("*").alias("copies"))
+    found = lookup_join(rows, _stored_counts(spark, cache, version).join(copies, "content"), ["content"], "copies",
+                        hot_rows=max(docs.count() // COMMON_SHARE, 2), spread_by="spread")
+    return found.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(kept)], "n_bytes", F.col("tokens").alias("n_tokens"))
 
 
 def _stored_counts(spark: SparkSession, cache: str, version: str) -> DataFrame:

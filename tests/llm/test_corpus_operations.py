@@ -50,6 +50,18 @@ def test_counts_come_from_the_cache_the_second_time(spark, docs):
         assert spark.read.parquet(cache).count() == len({t or "" for _, t in TEXTS})
 
 
+def test_repeated_rows_and_any_column_names_are_counted(spark, docs):
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    odd = docs.withColumns({"_key": F.lit("k"), "content": F.lit(1), "_salt": F.lit(2), "c0": F.create_map(F.lit("a"), F.lit(3)), "spread": F.lit(None)})
+    odd = odd.crossJoin(spark.range(7).select()).select("text", "_key", "content", "_salt", "c0", "spread", "doc_id")  # every row seven times
+    counted = token_counts.count_tokens(odd, tokenizer, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/cache")
+    assert counted.columns == [*odd.columns, "n_bytes", "n_tokens"]
+    got = sorted(((r.doc_id, r.n_bytes, r.n_tokens, r._key, r.content, r._salt, r.c0["a"]) for r in counted.collect()), key=repr)
+    assert got == sorted(((k, len((t or "").encode()), len(ids_of("byte_bpe_50k.json", t)), "k", 1, 2, 3) for k, t in TEXTS for _ in range(7)), key=repr)
+    none = token_counts.count_tokens(odd.limit(0), tokenizer, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/cache")
+    assert none.count() == 0
+
+
 def test_coded_blocks_decode_from_any_position():
     ids = np.random.default_rng(1).zipf(1.3, 400_000).clip(0, 40_000).astype(np.uint32)
     table = rans.FrequencyTable(*np.unique(ids, return_counts=True))
