@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from ctrflow.session import new_output_dir
 
 
-def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def stored(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once and return the table read back.
 
     Later steps then start from files that survive the loss of any executor, and
     what ``df`` was computed from is not computed again.
     """
     path = path or new_output_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

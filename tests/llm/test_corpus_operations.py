@@ -6,9 +6,11 @@ All texts, addresses and numbers are made up for the tests.
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import re
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -214,6 +216,34 @@ def test_search_finds_the_text_itself_first(docs):
     assert {(r.query_id, r.doc_id) for r in got if r["rank"] == 1} == {(1, 1), (7, 7)}
 
 
+def test_search_equals_scoring_every_document(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 16)
+    monkeypatch.setattr(search, "PASS_TERMS", 900)
+    texts = [" ".join(WORDS[(i * i + j * (1 + i % 7)) % 90] for j in range(i % 40)) for i in range(290)]
+    texts += [texts[39]] * 15 + [None, "", "Only here", "x" * 100_000]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(None, texts[39])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(3).withColumn("part", F.lit("a"))
+    bags = {i: Counter(decontamination.words_of((t or "").encode())) for i, t in rows if i is not None}
+    held, mean = Counter(w for bag in bags.values() for w in bag), sum(b.total() for b in bags.values()) / len(bags)
+    want = {}
+    for query in range(0, len(texts), 3):
+        scores = {doc: sum(math.log(1 + (len(bags) - held[w] + 0.5) / (held[w] + 0.5)) * 2.2 * bag[w]
+                           / (bag[w] + 1.2 * (0.25 + 0.75 * bag.total() / mean)) for w in sorted(bags[query]) if w in bag)
+                  for doc, bag in bags.items()}
+        best = sorted((-round(score, 9), doc) for doc, score in scores.items() if score)[:10]
+        want |= {(query, rank): (doc, -score) for rank, (score, doc) in enumerate(best, 1)}
+    got = {(r.query_id, r["rank"]): (r.doc_id, round(r.score, 9)) for r in search.search(
+        search.build_index(docs), docs.filter("doc_id % 3 = 0")).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[key][0] == want[key][0] and abs(got[key][1] - want[key][1]) < 1e-8 for key in want)
+
+
+def test_search_of_and_in_an_empty_table(docs):
+    none = docs.filter("false")
+    assert search.search(search.build_index(none), docs).count() == 0
+    assert search.search(search.build_index(docs), none).count() == 0
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     other, third = " ".join(WORDS[100:160]), " ".join(WORDS[200:260])
