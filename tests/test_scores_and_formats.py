@@ -124,3 +124,15 @@ def test_custom_recipe_buckets_match_direct_hashing(spark, sf0001):
     assert bad.count() == 0
     sizes = {r["recipe"]: r["k"] for r in out.groupBy("recipe").agg(F.max(F.size("tokens")).alias("k")).collect()}
     assert sizes == {"base": 15, "app": 14, "appCat": 14, "appId": 14, "appId9": 12, "appIp": 15, "bannerPos": 16}
+
+
+def test_field_aware_lines_print_like_the_column_functions(spark):
+    rows = [("a", 1, [(1, 7, 0.36514837167011077), (15, 8, 1e-7), (16, 9, 0.278045), (17, 3, 0.000015)]),
+            ("b", None, []), (None, 0, None), ("c", 0, [(2, 5, 3.0), (16, 5, 1.0)])]
+    df = spark.createDataFrame(rows, "id string, click int, f array<struct<field:int,index:int,value:double>>")
+    got = [r[0] for r in df.select(SK.field_aware_line(F.col("id"), F.col("click"), F.col("f"))).collect()]
+    assert got == ["a 1 1:7:0.36514837167011077000 15:8:0.00000010000000000000 16:9:0.27805 17:3:0.00002", "b ", " 0",
+                   "c 0 2:5:3.00000000000000000000 16:5:1.00000"]
+    # Lines are put together by whole batches, not feature by feature in interpreted expressions.
+    plan = df.select(SK.field_aware_line(F.col("id"), F.col("click"), F.col("f")))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "lambda" not in plan
