@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import FMClassifier
 from pyspark.sql import functions as F
 
 from ctrflow.functions.scores import log_loss_term
@@ -58,6 +59,23 @@ def test_saved_model_scores_new_and_repeated_rows(spark, tmp_path):
     assert min(x for i, x in p if i == 1) > 0.5 > max(x for i, x in p if i == 2)
 
 
+@pytest.mark.parametrize("reg", [0.0, 0.002])
+def test_packed_rows_give_the_steps_of_single_vectors(spark, tmp_path, reg):
+    rng = random.Random(5)
+    rows = [(float(rng.random() < 0.3), [(rng.randint(0, 40), rng.random()) for _ in range(rng.randint(0, 6))]) for _ in range(500)]
+    train = spark.createDataFrame(rows, "label double, entries array<struct<index:int,value:double>>").repartition(20)
+    settings = M.FMSettings(max_iter=6, reg_param=reg)
+    M.fit_and_save(train, str(tmp_path), settings)
+    got = M.FMClassificationModel.load(f"{tmp_path}/model")
+    vectors = train.select("label", M.numbered_vectors(F.col("entries"), M.features_in_use(spark, str(tmp_path))).alias("features"))
+    wanted = FMClassifier(factorSize=4, maxIter=6, initStd=0.1, regParam=reg, stepSize=12.0, solver="gd", seed=7).fit(vectors)
+    assert got.intercept == pytest.approx(wanted.intercept, abs=1e-9)
+    assert got.linear.toArray() == pytest.approx(wanted.linear.toArray(), abs=1e-9)
+    assert got.factors.toArray() == pytest.approx(wanted.factors.toArray(), abs=1e-9)
+    # A step reads one packed block per stored part, not one vector per row.
+    assert spark.sparkContext.pickleFile(f"{tmp_path}/vectors").count() <= 20
+
+
 def test_scores_follow_the_fm_formula(spark):
     rows = [(1.0, [0, 3]), (0.0, [1, 3]), (1.0, [2]), (0.0, [0, 1, 2])] * 25
     df = spark.createDataFrame(rows, "label double, b array<int>")
