@@ -57,3 +57,13 @@ def test_raw_csv_logs_resolve_columns_by_name(spark):
     want = [(r["id"], r["click"], r["split"]) for r in log.orderBy("seq").collect()]
     assert got == want
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in log.schema]
+
+
+def test_compressed_lines_are_smaller_and_read_back(spark, tmp_path):
+    rows = spark.range(0, 2000, 1, 1).select(F.concat(F.lit("0 7:0.36514837167011077 "), F.col("id").cast("string")).alias("line"))
+    size = {}
+    for kind in ("none", "gzip"):
+        SK.write_text(rows, f"{tmp_path}/{kind}", compression=kind)
+        size[kind] = sum(os.path.getsize(f"{tmp_path}/{kind}/{f}") for f in os.listdir(f"{tmp_path}/{kind}") if f.startswith("part-"))
+        assert sorted(spark.read.text(f"{tmp_path}/{kind}").collect()) == sorted((r.line,) for r in rows.collect())
+    assert size["gzip"] * 4 < size["none"]
