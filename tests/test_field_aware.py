@@ -65,3 +65,15 @@ def test_job_scores_each_row_better_than_a_constant(spark, sf001):
     out = latest_output(spark, "model_field_aware")
     assert glob.glob(f"{out}/fm/field_aware.*/weights-3/*.parquet") and glob.glob(f"{out}/reports/field_aware/part-*")
     assert spark.read.text(f"{out}/pool/field_aware.prd").count() == valid.count()
+
+
+def test_shards_of_a_task_share_what_is_sent(spark):
+    # Made-up rows in 64 shards, all with the same buckets.
+    entry = lambda field, index: F.struct(F.lit(field).alias("field"), index.cast("int").alias("index"), F.lit(0.5).alias("value"))
+    rows = spark.range(6400).select(F.col("id").alias("seq"), (F.col("id") % 2).cast("double").alias("label"),
+                                    F.array(entry(1, F.col("id") % 2), entry(2, 10 + F.col("id") % 3)).alias("features"))
+    folder = new_output_dir(spark, "shared")
+    path = FA.fit(rows, folder, FA.FieldAwareSettings(fields=2, shard_rows=100))
+    assert spark.read.parquet(f"{folder}/rows").count() == 64
+    assert spark.read.parquet(f"{folder}/buckets").count() == 6 * spark.sparkContext.defaultParallelism
+    assert {r["index"]: r.n for r in spark.read.parquet(path).collect()} == {-1: 6400, 0: 3200, 1: 3200, 10: 2134, 11: 2133, 12: 2133}
