@@ -3,6 +3,8 @@
 A factorization machine's log-odds split into a part of the row without its ad, a part of
 the ad, and a product of their summed factors.  Both parts are computed once, so that pricing
 an ad for a row takes a handful of multiplications, and the result is still the model's own.
+The product is at most that of the factors' lengths, so that most ads are ruled out for many
+rows at once, without being priced.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ SIZE_FIELDS = ["C15", "C16"]
 # Ads are priced in passes, so that a task never holds more than about this many.
 ADS_PER_PASS = 100_000
 CELLS = 1_000_000
+# So many promising ads are priced first; what they reach rules out others.
+FIRST_ADS = 64
 
 
 def known_ads(train: DataFrame) -> DataFrame:
@@ -47,6 +51,12 @@ class _Parts:
         # Equal buckets are one feature of a larger value, which does not pair with itself.
         self.squares = (self.norms[:, :, None] * (index[:, :, None] == index[:, None, :])).sum((1, 2))
 
+    def take(self, places) -> _Parts:
+        """The groups at ``places``."""
+        some = object.__new__(_Parts)
+        some.__dict__ = {k: a[places] for k, a in self.__dict__.items()}
+        return some
+
 
 def _probabilities(intercept: float, row: _Parts, at: np.ndarray, ad: _Parts, which) -> np.ndarray:
     """p of rows ``at`` with the ads ``which``: all of them per row (a slice), or one ad per row (its numbers)."""
@@ -64,6 +74,22 @@ def _probabilities(intercept: float, row: _Parts, at: np.ndarray, ad: _Parts, wh
     return np.clip(1 / (1 + np.exp(-z)), EPSILON, 1 - EPSILON)
 
 
+def _promising(intercept: float, row: _Parts, at: np.ndarray, ad: _Parts, top: int) -> np.ndarray:
+    """The ascending numbers of the ads that can be among the ``top`` of any of the rows ``at``."""
+    first = max(FIRST_ADS, top)
+    if len(ad.linear) <= 2 * first:
+        return np.arange(len(ad.linear))
+    half = lambda parts: parts.linear + ((parts.sums ** 2).sum(1) - parts.squares) / 2
+    alone = intercept + half(row)[at]
+    # The most that an ad adds to any of these rows; equal buckets of row and ad only lower it.
+    most = half(ad) + np.sqrt((row.sums[at] ** 2).sum(1).max() * (ad.sums ** 2).sum(1))
+    p = _probabilities(intercept, row, at, ad.take(np.argpartition(-most, first)[:first]), slice(None))
+    reached = np.partition(p, -top, axis=1)[:, -top]
+    if reached.min() < 1e-12 or reached.max() > 1 - 1e-6:  # so near to 0 or 1, different log-odds can give equal probabilities
+        return np.arange(len(most))
+    return np.flatnonzero(most >= (np.log(reached / (1 - reached)) - alone).min() - 1e-6)
+
+
 def _choose(rows: DataFrame, model: Broadcast, ads: Broadcast, top: int, ad_places: list[int], n_features: int) -> DataFrame:
     x = math.sqrt(M.ROW_NORM / n_features)
     other = [i for i in range(n_features) if i not in ad_places]
@@ -76,9 +102,7 @@ def _choose(rows: DataFrame, model: Broadcast, ads: Broadcast, top: int, ad_plac
             by_size.setdefault(size, []).append(i)
         of_size = {}
         for size, places in by_size.items():
-            one = object.__new__(_Parts)
-            one.__dict__ = {k: a[places] for k, a in catalogue.__dict__.items()}
-            of_size[size] = np.array(places), one
+            of_size[size] = np.array(places), catalogue.take(places)
         for batch in batches:
             if not len(batch):
                 continue
@@ -91,6 +115,9 @@ def _choose(rows: DataFrame, model: Broadcast, ads: Broadcast, top: int, ad_plac
                 sizes.setdefault(size, []).append(i)
             for size, members in sizes.items():
                 places, candidates = of_size.get(size, (np.array([], int), None))
+                if len(places):
+                    able = _promising(intercept, context, np.array(members), candidates, top)
+                    places, candidates = places[able], candidates.take(able)
                 step = max(CELLS // max(len(places), 1), 1)
                 for first in range(0, len(members) if len(places) else 0, step):
                     at = np.array(members[first:first + step])

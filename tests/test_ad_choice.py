@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -57,3 +58,14 @@ def test_probability_of_the_shown_ad_beats_a_constant(spark, sf001):
     loss, constant = got.join(rows.select("seq", "click"), "seq").agg(
         F.avg(log_loss_term("click", "shown_p")), F.avg(log_loss_term("click", F.lit(rate)))).first()
     assert loss < constant
+
+
+def test_few_ads_are_priced_and_none_of_the_best_is_missed():
+    rng = np.random.default_rng(3)
+    # A made-up model: ads differ by their linear terms, far less by their factors.
+    model = np.arange(9000), -1.0, rng.normal(size=9000), rng.normal(size=(9000, 4)) * 0.1
+    rows, ads = AC._Parts(rng.integers(0, 1000, (300, 11)), model, 0.4), AC._Parts(rng.integers(900, 9000, (5000, 4)), model, 0.4)
+    at = np.arange(300)
+    every = AC._probabilities(-1.0, rows, at, ads, slice(None))
+    able = AC._promising(-1.0, rows, at, ads, 3)
+    assert set(np.argsort(-every, axis=1, kind="stable")[:, :3].ravel()) <= set(able) and len(able) < 500
