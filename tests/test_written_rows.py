@@ -92,3 +92,13 @@ def test_buckets_beyond_the_feature_count_are_an_error(spark, sf0001):
     jobs.sink_libsvm_weighted(spark, sf0001)
     files = glob.glob(f"{latest_output(spark, 'libsvm_weighted')}/feature_count/*.txt")
     assert [open(f).read().strip() for f in files] == ["1000000"]
+
+
+def test_enriched_tables_are_written_as_compressed_csv(spark, hand_dir):
+    table = jobs.enrich_base(spark, hand_dir)
+    folder = f"{latest_output(spark, 'enrich_base')}/csv"
+    files = glob.glob(f"{folder}/split=*/channel=*/part-*")
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    stored = table.drop("split", "channel")
+    read = SK.read_csv(spark, f"{folder}/split=*/channel=*", stored.schema)
+    assert sorted(map(str, read.collect())) == sorted(map(str, stored.collect()))
