@@ -3,8 +3,8 @@
 A factorization machine's log-odds split into a part of the row without its ad, a part of
 the ad, and a product of their summed factors.  Both parts are computed once, so that pricing
 an ad for a row takes a handful of multiplications, and the result is still the model's own.
-The product is at most that of the factors' lengths, so that most ads are ruled out for many
-rows at once, without being priced.
+All ads of a row are compared by one matrix product; only those that can be among its best are
+then priced exactly.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ SIZE_FIELDS = ["C15", "C16"]
 # Ads are priced in passes, so that a task never holds more than about this many.
 ADS_PER_PASS = 100_000
 CELLS = 1_000_000
-# So many promising ads are priced first; what they reach rules out others.
-FIRST_ADS = 64
 
 
 def known_ads(train: DataFrame) -> DataFrame:
@@ -74,20 +72,22 @@ def _probabilities(intercept: float, row: _Parts, at: np.ndarray, ad: _Parts, wh
     return np.clip(1 / (1 + np.exp(-z)), EPSILON, 1 - EPSILON)
 
 
-def _promising(intercept: float, row: _Parts, at: np.ndarray, ad: _Parts, top: int) -> np.ndarray:
-    """The ascending numbers of the ads that can be among the ``top`` of any of the rows ``at``."""
-    first = max(FIRST_ADS, top)
-    if len(ad.linear) <= 2 * first:
-        return np.arange(len(ad.linear))
+def _best(intercept: float, row: _Parts, at: np.ndarray, ad: _Parts, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(place in ``at``, ad, rank, p) of the ``top`` likeliest ads of each row; the first of equal ones ranks higher."""
+    top = min(top, len(ad.linear))
     half = lambda parts: parts.linear + ((parts.sums ** 2).sum(1) - parts.squares) / 2
-    alone = intercept + half(row)[at]
-    # The most that an ad adds to any of these rows; equal buckets of row and ad only lower it.
-    most = half(ad) + np.sqrt((row.sums[at] ** 2).sum(1).max() * (ad.sums ** 2).sum(1))
-    p = _probabilities(intercept, row, at, ad.take(np.argpartition(-most, first)[:first]), slice(None))
-    reached = np.partition(p, -top, axis=1)[:, -top]
-    if reached.min() < 1e-12 or reached.max() > 1 - 1e-6:  # so near to 0 or 1, different log-odds can give equal probabilities
-        return np.arange(len(most))
-    return np.flatnonzero(most >= (np.log(reached / (1 - reached)) - alone).min() - 1e-6)
+    odds = row.sums[at] @ ad.sums.T + half(ad)  # without the row's own part
+    least = np.partition(odds, -top, axis=1)[:, -top]
+    z = intercept + half(row)[at] + least
+    # Buckets that row and ad share lower the log-odds, by this at most.
+    least = least - 1e-6 - (row.norms[at] * np.isin(row.index[at], ad.index)).sum(1) * ad.index.shape[1]
+    least[(z < -25) | (z > 12)] = -np.inf  # so near to 0 or 1, different log-odds can give equal probabilities
+    i, j = np.nonzero(odds >= least[:, None])
+    p = _probabilities(intercept, row, at[i], ad, j)
+    order = np.lexsort((j, -p, i))
+    i, j, p = i[order], j[order], p[order]
+    rank = np.arange(len(i)) - np.searchsorted(i, i) + 1
+    return tuple(x[rank <= top] for x in (i, j, rank, p))
 
 
 def _choose(rows: DataFrame, model: Broadcast, ads: Broadcast, top: int, ad_places: list[int], n_features: int) -> DataFrame:
@@ -115,21 +115,15 @@ def _choose(rows: DataFrame, model: Broadcast, ads: Broadcast, top: int, ad_plac
                 sizes.setdefault(size, []).append(i)
             for size, members in sizes.items():
                 places, candidates = of_size.get(size, (np.array([], int), None))
-                if len(places):
-                    able = _promising(intercept, context, np.array(members), candidates, top)
-                    places, candidates = places[able], candidates.take(able)
                 step = max(CELLS // max(len(places), 1), 1)
                 for first in range(0, len(members) if len(places) else 0, step):
                     at = np.array(members[first:first + step])
-                    p = _probabilities(intercept, context, at, candidates, slice(None))
-                    for rank in range(1, min(top, len(places)) + 1):
-                        best = p.argmax(1)  # the first of equal ones; ads are in text order
-                        chosen = table.take(pa.array(places[best]))
-                        yield pa.RecordBatch.from_arrays(
-                            [batch["seq"].take(pa.array(at)), batch["id"].take(pa.array(at)), pa.array(np.full(len(at), rank, np.int32)),
-                             *[chosen[f].combine_chunks() for f in AD_FIELDS], pa.array(p[np.arange(len(at)), best]), pa.array(shown[at])],
-                            ["seq", "id", "rank", *AD_FIELDS, "p", "shown_p"])
-                        p[np.arange(len(at)), best] = -1
+                    i, j, rank, p = _best(intercept, context, at, candidates, top)
+                    chosen, of_row = table.take(pa.array(places[j])), pa.array(at[i])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["seq"].take(of_row), batch["id"].take(of_row), pa.array(rank.astype(np.int32)),
+                         *[chosen[f].combine_chunks() for f in AD_FIELDS], pa.array(p), pa.array(shown[at[i]])],
+                        ["seq", "id", "rank", *AD_FIELDS, "p", "shown_p"])
 
     codes = ", ".join(f"{f} string" for f in AD_FIELDS)
     return rows.select("seq", "id", *SIZE_FIELDS, "features").mapInArrow(price, f"seq bigint, id string, rank int, {codes}, p double, shown_p double")

@@ -60,12 +60,16 @@ def test_probability_of_the_shown_ad_beats_a_constant(spark, sf001):
     assert loss < constant
 
 
-def test_few_ads_are_priced_and_none_of_the_best_is_missed():
+def test_few_ads_are_priced_and_none_of_the_best_is_missed(monkeypatch):
     rng = np.random.default_rng(3)
-    # A made-up model: ads differ by their linear terms, far less by their factors.
-    model = np.arange(9000), -1.0, rng.normal(size=9000), rng.normal(size=(9000, 4)) * 0.1
-    rows, ads = AC._Parts(rng.integers(0, 1000, (300, 11)), model, 0.4), AC._Parts(rng.integers(900, 9000, (5000, 4)), model, 0.4)
-    at = np.arange(300)
-    every = AC._probabilities(-1.0, rows, at, ads, slice(None))
-    able = AC._promising(-1.0, rows, at, ads, 3)
-    assert set(np.argsort(-every, axis=1, kind="stable")[:, :3].ravel()) <= set(able) and len(able) < 500
+    # A made-up model; rows and ads share some buckets, and every ad is there twice.
+    model = np.arange(9000), -1.0, rng.normal(size=9000) * 0.1, rng.normal(size=(9000, 4)) * 0.3
+    codes = rng.integers(900, 9000, (1000, 4))
+    rows, ads = AC._Parts(rng.integers(0, 1000, (300, 11)), model, 0.4), AC._Parts(np.concatenate([codes, codes]), model, 0.4)
+    at, price, priced = np.arange(300), AC._probabilities, []
+    every = price(-1.0, rows, at, ads, slice(None))
+    monkeypatch.setattr(AC, "_probabilities", lambda *a: priced.append(price(*a)) or priced[-1])
+    row, ad, rank, p = AC._best(-1.0, rows, at, ads, 3)
+    want = np.argsort(-every, axis=1, kind="stable")[:, :3]
+    assert (ad.reshape(300, 3) == want).all() and (p == every[row, ad]).all() and (rank.reshape(300, 3) == [1, 2, 3]).all()
+    assert sum(x.size for x in priced) < every.size / 20
