@@ -87,3 +87,28 @@ def test_scores_follow_the_fm_formula(spark):
         r = {"p": float(r["probability"][1])}
         inter = 0.5 * float(((x @ v) ** 2 - (x ** 2) @ (v ** 2)).sum())
         assert r["p"] == pytest.approx(1 / (1 + np.exp(-(w0 + x @ w + inter))), abs=1e-9)
+
+
+def test_one_descent_passes_through_models_of_fewer_iterations(spark, tmp_path):
+    rows = [(float(i % 3 == 0), [(i % 7, 0.5), (i % 7, 0.25), (7 + i % 4, 1.0)]) for i in range(300)]
+    train = spark.createDataFrame(rows, "label double, entries array<struct<index:int,value:double>>")
+    M.save_vectors(train, str(tmp_path))
+    M.fit_vectors(spark, str(tmp_path), M.FMSettings(max_iter=3), {3: "alone"})
+    M.fit_vectors(spark, str(tmp_path), M.FMSettings(max_iter=5), {3: "short", 5: "long"})
+    alone, short, long = (M.FMClassificationModel.load(f"{tmp_path}/{n}") for n in ("alone", "short", "long"))
+    assert short.linear.toArray() == pytest.approx(alone.linear.toArray(), abs=1e-12)
+    assert short.factors.toArray() == pytest.approx(alone.factors.toArray(), abs=1e-12)
+    assert abs(long.linear.toArray() - short.linear.toArray()).max() > 1e-6
+
+
+def test_features_are_counted_from_the_packed_rows(spark, tmp_path):
+    """The rows, which may stem from long joins, are computed once."""
+    made = spark.sparkContext.accumulator(0)
+
+    def seen(n):
+        made.add(1)
+        return n
+    rows = spark.range(40).select(F.lit(1.0).alias("label"), F.udf(seen, "bigint")("id").cast("int").alias("i"))
+    M.save_vectors(rows.select("label", M.binary_entries(F.array("i", F.lit(50))).alias("entries")), str(tmp_path))
+    assert made.value == 40
+    assert M.features_in_use(spark, str(tmp_path)).value[0].tolist() == [*range(40), 50]
