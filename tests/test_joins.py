@@ -57,3 +57,13 @@ def test_seen_users_and_stored_counts_are_the_same_when_users_are_hot(spark):
     plain, hot = (sorted(attach_stored_counts(rows, counts, hot_rows=n).select(
         "seq", "device_id_count", "device_ip_count", "user_count", "user_hour_count").collect()) for n in (10**6, 1))
     assert plain == hot and all(min(r[1:]) > 0 for r in hot)
+
+
+def test_row_features_made_after_the_join_are_the_same(spark):
+    imp = hand_log(spark)
+    bags = BG.bag_features(BG.bag_weights(BG.bag_term_counts(imp)))
+    enc = EC.encode(EN.enrich_base(imp), EC.BASE_RECIPE, keep=["seq", "channel", "device_id", "device_ip", "device_model"])
+    own, sizes = EC.field_aware(F.col("features")), BG.group_sizes(imp)
+    before, after = BG.attach_bags(enc.withColumn("features", own), bags, sizes), BG.attach_bags(enc, bags, sizes, own)
+    got = [{r["seq"]: r["features"] for r in df.select("seq", "features").collect()} for df in (before, after)]
+    assert got[0] == got[1] and any(len(features) > 15 for features in got[1].values())
